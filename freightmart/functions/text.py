@@ -81,3 +81,16 @@ def strip_whitespace(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     ws = "[" + WHITESPACE_CLASS + "]"
     return F.regexp_replace(col, "^" + ws + "+|" + ws + r"+\z", "")
+
+
+def clean_label_sql(col: str) -> str:
+    """:func:`clean_label` as a Spark SQL expression (for published views)."""
+    return f"initcap(translate({col}, '_', ' '))"
+
+
+def title_case_sql(col: str) -> str:
+    """:func:`title_case` as a Spark SQL expression (for published views)."""
+    return (
+        f"CASE WHEN {col} IS NULL THEN NULL ELSE array_join(transform(split(lower({col}), r'{_TITLE_SPLIT}', -1), "
+        f"p -> concat(upper(substring(p, 1, 1)), substring(p, 2))), '') END"
+    )
