@@ -14,7 +14,7 @@ from freightmart.tables import Tables
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 def test_stream_equals_batch_over_first_arrivals(spark, small_dir):
