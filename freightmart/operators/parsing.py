@@ -133,8 +133,8 @@ def extract_key_values(docs: DataFrame) -> DataFrame:
     )
 
 
-def _section_struct(section: Column, index: Column) -> Column:
-    pairs = key_value_pairs(section)
+def _section_struct(pairs: Column, index: Column) -> Column:
+    """Typed values of one package section from its (key, value) pairs."""
     raw = {key: lookup(pairs, key) for key, _ in NUMERIC_KEYS}
     bad_candidates = F.array(*[
         F.when(check(raw[key]), F.struct(
@@ -157,13 +157,21 @@ def _section_struct(section: Column, index: Column) -> Column:
 
 
 def parse_documents(docs: DataFrame, loaded_at: dt.datetime, remarks_key: str = "Remarks") -> DataFrame:
-    """Parse every document in one projection.
+    """Parse every document.
 
     Output, one row per document: file_id, file_name, landing_day,
     modification_time, ``header`` (struct of the ten raw header columns),
     ``lines`` (array of typed package-section structs), ``sections`` (count)
     and ``bad`` (the first bad number, or NULL when the document is accepted).
+
+    The regular expressions run once per section in the first projection;
+    the typed values are read from the resulting pair arrays in the second.
     """
+    pairs = docs.select(
+        "file_id", "file_name", "landing_day", "modification_time",
+        F.coalesce(key_value_pairs(header_text(F.col("text"))), F.array()).alias("_header_pairs"),
+        F.transform(package_sections(F.col("text")), key_value_pairs).alias("_section_pairs"),
+    )
     hp = F.col("_header_pairs")
     header = F.struct(
         _text_or_empty(hp, "ShipmentBatchID").alias("shipment_batch_ID"),
@@ -177,18 +185,15 @@ def parse_documents(docs: DataFrame, loaded_at: dt.datetime, remarks_key: str =
         _text_or_empty(hp, remarks_key).alias("remarks"),
         F.lit(loaded_at).cast("timestamp_ntz").alias("creation_data"),
     )
-    staged = docs.select(
-        "file_id", "file_name", "landing_day", "modification_time",
-        F.coalesce(key_value_pairs(header_text(F.col("text"))), F.array()).alias("_header_pairs"),
-        F.transform(package_sections(F.col("text")), _section_struct).alias("_sections"),
+    typed = pairs.select(
+        "file_id", "file_name", "landing_day", "modification_time", header.alias("header"),
+        F.transform("_section_pairs", _section_struct).alias("lines"),
     )
-    return staged.select(
-        "file_id", "file_name", "landing_day", "modification_time",
-        header.alias("header"),
-        F.col("_sections").alias("lines"),
-        F.size("_sections").cast("bigint").alias("sections"),
+    return typed.select(
+        "file_id", "file_name", "landing_day", "modification_time", "header", "lines",
+        F.size("lines").cast("bigint").alias("sections"),
         F.try_element_at(
-            F.filter(F.transform("_sections", lambda s: s["bad"]), lambda b: b.isNotNull()), F.lit(1)
+            F.filter(F.transform("lines", lambda s: s["bad"]), lambda b: b.isNotNull()), F.lit(1)
         ).alias("bad"),
     )
 
@@ -202,16 +207,22 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def parse_headers(parsed: DataFrame, with_file_id: bool = True) -> DataFrame:
-    """One typed raw header row per accepted document."""
-    cols = [F.col("header." + c).alias(c) for c in RAW_HEADER_COLUMNS]
-    return accepted(parsed).select(*((["file_id"] if with_file_id else []) + cols))
+    """One typed raw header row per accepted document.
+
+    Accepted rows are selected by a generator over a conditional one-element
+    array rather than a filter, so the optimizer cannot push the acceptance
+    test below the parse and evaluate the parse twice."""
+    cols = ([F.col("file_id")] if with_file_id else []) + [F.col("header")[c].alias(c) for c in RAW_HEADER_COLUMNS]
+    kept = F.when(F.col("bad").isNull(), F.array(F.struct(*cols)))
+    return parsed.select(F.inline(kept))
 
 
 def parse_package_lines(parsed: DataFrame, with_section: bool = True) -> DataFrame:
     """One typed raw line row per package section of each accepted document,
     carrying the header's batch ID."""
-    lines = accepted(parsed).select(
-        "file_id", F.col("header.shipment_batch_ID").alias("shipment_batch_ID"), F.explode("lines").alias("l")
+    lines = parsed.select(
+        "file_id", F.col("header.shipment_batch_ID").alias("shipment_batch_ID"),
+        F.explode(F.when(F.col("bad").isNull(), F.col("lines"))).alias("l"),
     )
     cols = [F.col("shipment_batch_ID")] + [F.col("l." + c).alias(c) for c in RAW_LINE_COLUMNS[1:]]
     if with_section:
@@ -222,9 +233,9 @@ def parse_package_lines(parsed: DataFrame, with_section: bool = True) -> DataFra
 def quarantine_bad_files(parsed: DataFrame) -> DataFrame:
     """Documents rejected whole, with the first bad value (by section, then
     weight, count, load): file_id, file_name, section_index, bad_key, bad_value."""
-    return rejected(parsed).select(
-        "file_id", "file_name", "bad.section_index", "bad.bad_key", "bad.bad_value"
-    )
+    row = F.struct("file_id", "file_name", F.col("bad.section_index").alias("section_index"),
+                   F.col("bad.bad_key").alias("bad_key"), F.col("bad.bad_value").alias("bad_value"))
+    return parsed.select(F.inline(F.when(F.col("bad").isNotNull(), F.array(row))))
 
 
 def ingest_status(parsed: DataFrame) -> DataFrame:
