@@ -39,16 +39,56 @@ def batch_rollup(star: DataFrame, by: list[str], threshold: int = OVERLOAD_THRES
     )
 
 
-def kpis(star: DataFrame, by: list[str], threshold: int = OVERLOAD_THRESHOLD_BP) -> DataFrame:
+def line_stats(stg_lines: DataFrame, threshold: int = OVERLOAD_THRESHOLD_BP) -> DataFrame:
+    """One row per batch of its staged lines: summed weight and packages,
+    lines with a weight, greatest load and whether any line is overloaded.
+    Partial aggregation collapses a batch of any size on the map side."""
+    return stg_lines.groupBy("shipment_batch_ID").agg(
+        F.sum("total_weight_kg").alias("line_weight_kg"),
+        F.sum("package_count").alias("line_packages"),
+        F.count("total_weight_kg").alias("weighed_lines"),
+        F.count(F.lit(1)).alias("lines"),
+        F.max("load_percentage_bp").alias("max_load_bp"),
+        F.bool_or(overloaded(threshold)).alias("any_overloaded"),
+    )
+
+
+def batch_rollup_from_parts(header_side: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
+    """The same result as :func:`batch_rollup` over star rows, computed without
+    building the star.
+
+    A star row is a header-side row (staged header x details row) paired with
+    each line of its batch, or once when the batch has none.  So within a
+    (group, batch) with ``k`` header-side rows, summed weight is ``k`` times the
+    batch's line weight, packages likewise, and the overload flag is the
+    batch's.  ``by`` must name header-side columns only.
+    """
+    hs = header_side.groupBy(*by, "shipment_batch_ID").agg(
+        F.count(F.lit(1)).alias("k"), F.bool_or(same_day()).alias("is_same_day"))
+    joined = hs.join(stats, "shipment_batch_ID", "left")
+    return joined.select(
+        *by, "shipment_batch_ID",
+        (F.col("k") * F.col("line_weight_kg")).alias("batch_weight_kg"),
+        (F.col("k") * F.col("line_packages")).alias("batch_packages"),
+        "is_same_day",
+        F.coalesce(F.col("any_overloaded"), F.lit(False)).alias("is_overloaded"),
+    )
+
+
+def kpis(star: DataFrame, by: list[str], threshold: int = OVERLOAD_THRESHOLD_BP,
+         rolled: DataFrame | None = None) -> DataFrame:
     """Batches and the five dashboard measures per ``by`` group.
 
     same_day_pct and overload_shipments are NULL when no batch qualifies;
     overloaded_pct is 0 then; avg_batch_weight_kg skips batches without any
     weight.  total_packages sums over all rows (fan-out counts each time).
     With no ``by`` columns the result is one row, also over empty input.
+    ``rolled`` may supply the per-(group, batch) roll-up directly (see
+    :func:`batch_rollup_from_parts`); ``star`` is then unused.
     """
     is_batch = F.col("shipment_batch_ID").isNotNull()
-    rolled = batch_rollup(star, by, threshold).groupBy(*by).agg(
+    per_batch = rolled if rolled is not None else batch_rollup(star, by, threshold)
+    rolled = per_batch.groupBy(*by).agg(
         F.count("shipment_batch_ID").alias("batches"),
         F.count_if(is_batch & F.col("is_same_day")).alias("same_day_batches"),
         F.avg(F.when(is_batch, F.col("batch_weight_kg"))).alias("avg_batch_weight_kg"),
@@ -70,34 +110,53 @@ def kpis(star: DataFrame, by: list[str], threshold: int = OVERLOAD_THRESHOLD_BP)
     )
 
 
-def same_day_completion_pct(star: DataFrame, by: list[str]) -> DataFrame:
-    return kpis(star, by).select(*by, "batches", "same_day_batches", "same_day_pct")
+def same_day_completion_pct(star: DataFrame | None, by: list[str], rolled: DataFrame | None = None) -> DataFrame:
+    return kpis(star, by, rolled=rolled).select(*by, "batches", "same_day_batches", "same_day_pct")
 
 
-def average_load_per_batch(star: DataFrame, by: list[str]) -> DataFrame:
+def average_load_per_batch(star: DataFrame | None, by: list[str], rolled: DataFrame | None = None) -> DataFrame:
     """Mean over batches of each batch's summed weight (not the load column)."""
-    return kpis(star, by).select(*by, "batches_weighed", "avg_batch_weight_kg")
+    return kpis(star, by, rolled=rolled).select(*by, "batches_weighed", "avg_batch_weight_kg")
 
 
 def total_packages(star: DataFrame, by: list[str]) -> DataFrame:
     return star.groupBy(*by).agg(F.sum("package_count").cast("bigint").alias("total_packages"))
 
 
-def overload_shipments(star: DataFrame, by: list[str], threshold: int = OVERLOAD_THRESHOLD_BP) -> DataFrame:
-    return kpis(star, by, threshold).select(*by, "overload_shipments")
+def overload_shipments(star: DataFrame | None, by: list[str], threshold: int = OVERLOAD_THRESHOLD_BP,
+                       rolled: DataFrame | None = None) -> DataFrame:
+    return kpis(star, by, threshold, rolled=rolled).select(*by, "overload_shipments")
 
 
-def overloaded_shipments_pct(star: DataFrame, by: list[str], threshold: int = OVERLOAD_THRESHOLD_BP) -> DataFrame:
-    return kpis(star, by, threshold).select(*by, "batches", "overloaded", "overloaded_pct")
+def overloaded_shipments_pct(star: DataFrame | None, by: list[str], threshold: int = OVERLOAD_THRESHOLD_BP,
+                             rolled: DataFrame | None = None) -> DataFrame:
+    return kpis(star, by, threshold, rolled=rolled).select(*by, "batches", "overloaded", "overloaded_pct")
 
 
-def kpi_summary(star: DataFrame) -> DataFrame:
+def kpi_summary(star: DataFrame | None, rolled: DataFrame | None = None) -> DataFrame:
     """Grand totals: batches and the five measures in one row (also over empty input)."""
-    return kpis(star, []).select(
+    return kpis(star, [], rolled=rolled).select(
         "batches", "same_day_pct", "avg_batch_weight_kg", "total_packages", "overload_shipments", "overloaded_pct"
     )
 
 
+def batch_summary_from_parts(header_side: DataFrame, stats: DataFrame, threshold: int = OVERLOAD_THRESHOLD_BP) -> DataFrame:
+    """:func:`batch_summary` without building the fact: a batch with ``k``
+    header-side rows has ``k x max(lines, 1)`` fact rows, and its sums are
+    ``k`` times the sums over its lines."""
+    k = header_side.groupBy("shipment_batch_ID").agg(F.count(F.lit(1)).alias("k"))
+    j = k.join(stats, "shipment_batch_ID", "left")
+    return j.select(
+        "shipment_batch_ID",
+        (F.col("k") * F.greatest(F.coalesce("lines", F.lit(0)), F.lit(1))).alias("fact_rows"),
+        (F.col("k") * F.coalesce("weighed_lines", F.lit(0))).alias("line_rows"),
+        (F.col("k") * F.col("line_weight_kg")).alias("total_weight_kg"),
+        (F.col("k") * F.col("line_packages")).cast("bigint").alias("total_packages"),
+        "max_load_bp",
+        F.coalesce(F.col("max_load_bp") > F.lit(threshold), F.lit(False)).alias("overloaded"),
+    )
+
+
 def batch_summary(fact: DataFrame, threshold: int = OVERLOAD_THRESHOLD_BP) -> DataFrame:
     """One row per batch: fact rows, rows with a line, weight, packages and
     greatest load, and whether that load is over the threshold."""
@@ -110,13 +169,14 @@ def batch_summary(fact: DataFrame, threshold: int = OVERLOAD_THRESHOLD_BP) -> Da
     ).withColumn("overloaded", F.coalesce(F.col("max_load_bp") > F.lit(threshold), F.lit(False)))
 
 
-def volume_distribution(star: DataFrame, by: list[str]) -> DataFrame:
+def volume_distribution(star: DataFrame | None, by: list[str], rolled: DataFrame | None = None) -> DataFrame:
     """Batches, weight and packages per group, with each group's share of the
     overall totals.  Shares are computed on the grouped result (one row per
     group), not on the rows."""
-    per_batch = star.where(F.col("shipment_batch_ID").isNotNull()).groupBy(*by, "shipment_batch_ID").agg(
-        F.sum("total_weight_kg").alias("w"), F.sum("package_count").alias("p"),
-    )
+    if rolled is None:
+        rolled = batch_rollup(star, by)
+    per_batch = rolled.where(F.col("shipment_batch_ID").isNotNull()).select(
+        *by, "shipment_batch_ID", F.col("batch_weight_kg").alias("w"), F.col("batch_packages").alias("p"))
     grouped = per_batch.groupBy(*by).agg(
         F.count(F.lit(1)).alias("batches"),
         F.coalesce(F.sum("w"), F.lit(0.0)).alias("total_weight_kg"),
@@ -135,12 +195,14 @@ def calendar_months(calendar: DataFrame) -> DataFrame:
     return calendar.select("Year", "Month_num", "Month_txt").distinct()
 
 
-def time_trend(star: DataFrame, calendar: DataFrame) -> DataFrame:
+def time_trend(star: DataFrame | None, calendar: DataFrame, rolled: DataFrame | None = None) -> DataFrame:
     """Monthly batches, weight and packages for every calendar month, 0 when
     a month has no dispatches."""
-    per_batch = star.where(F.col("Year").isNotNull() & F.col("shipment_batch_ID").isNotNull()).groupBy(
-        "Year", "Month_num", "shipment_batch_ID"
-    ).agg(F.sum("total_weight_kg").alias("w"), F.sum("package_count").alias("p"))
+    if rolled is None:
+        rolled = batch_rollup(star, ["Year", "Month_num"])
+    per_batch = rolled.where(F.col("Year").isNotNull() & F.col("shipment_batch_ID").isNotNull()).select(
+        "Year", "Month_num", "shipment_batch_ID", F.col("batch_weight_kg").alias("w"),
+        F.col("batch_packages").alias("p"))
     monthly = per_batch.groupBy("Year", "Month_num").agg(
         F.count(F.lit(1)).alias("batches"), F.sum("w").alias("total_weight_kg"), F.sum("p").alias("total_packages"),
     )
@@ -152,9 +214,12 @@ def time_trend(star: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def monthly_kpi_trend(star: DataFrame, calendar: DataFrame) -> DataFrame:
+def monthly_kpi_trend(star: DataFrame | None, calendar: DataFrame, rolled: DataFrame | None = None) -> DataFrame:
     """KPIs per calendar month of dispatch, keeping months without shipments."""
-    monthly = kpis(star.where(F.col("Year").isNotNull()), ["Year", "Month_num"])
+    by = ["Year", "Month_num"]
+    if rolled is None:
+        rolled = batch_rollup(star, by)
+    monthly = kpis(None, by, rolled=rolled.where(F.col("Year").isNotNull()))
     months = calendar_months(calendar).select("Year", "Month_num")
     return months.join(monthly, ["Year", "Month_num"], "left").select(
         "Year", "Month_num",

@@ -11,75 +11,83 @@ from freightmart.plans.star import Warehouse
 
 def facility_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Average batch weight and overload rate per origin facility."""
-    rows = Warehouse.from_folder(spark, folder).fact_with_details
-    return measures.kpis(rows, ["origin_facility"]).select(
+    w = Warehouse.from_folder(spark, folder)
+    by = ["origin_facility"]
+    return measures.kpis(None, by, rolled=w.rollup(by)).select(
         "origin_facility", "batches", "avg_batch_weight_kg", "overload_shipments", "overloaded_pct"
     )
 
 
 def same_day_completion_pct(spark: SparkSession, folder: str) -> DataFrame:
-    rows = Warehouse.from_folder(spark, folder).fact_with_details
-    return measures.same_day_completion_pct(rows, ["shipment_category"])
+    w = Warehouse.from_folder(spark, folder)
+    return measures.same_day_completion_pct(None, ["shipment_category"], rolled=w.rollup(["shipment_category"]))
 
 
 def average_load_per_batch(spark: SparkSession, folder: str) -> DataFrame:
-    rows = Warehouse.from_folder(spark, folder).fact_with_details
-    return measures.average_load_per_batch(rows, ["origin_facility"])
+    w = Warehouse.from_folder(spark, folder)
+    return measures.average_load_per_batch(None, ["origin_facility"], rolled=w.rollup(["origin_facility"]))
 
 
 def total_packages(spark: SparkSession, folder: str) -> DataFrame:
-    rows = Warehouse.from_folder(spark, folder).fact_with_details
-    return measures.total_packages(rows, ["handling_class"])
+    w = Warehouse.from_folder(spark, folder)
+    by = ["handling_class"]
+    return measures.kpis(None, by, rolled=w.rollup(by)).select("handling_class", "total_packages")
 
 
 def overload_shipments(spark: SparkSession, folder: str) -> DataFrame:
-    rows = Warehouse.from_folder(spark, folder).fact_with_details
-    return measures.overload_shipments(rows, ["origin_facility"])
+    w = Warehouse.from_folder(spark, folder)
+    return measures.overload_shipments(None, ["origin_facility"], rolled=w.rollup(["origin_facility"]))
 
 
 def overloaded_shipments_pct(spark: SparkSession, folder: str) -> DataFrame:
-    rows = Warehouse.from_folder(spark, folder).fact_with_details
-    return measures.overloaded_shipments_pct(rows, ["shipment_category"])
+    w = Warehouse.from_folder(spark, folder)
+    return measures.overloaded_shipments_pct(None, ["shipment_category"], rolled=w.rollup(["shipment_category"]))
 
 
 def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.batch_summary(Warehouse.from_folder(spark, folder).fact)
+    w = Warehouse.from_folder(spark, folder)
+    return measures.batch_summary_from_parts(w.header_side, w.line_stats)
 
 
 def volume_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    rows = Warehouse.from_folder(spark, folder).fact_with_details
-    return measures.volume_distribution(rows, ["shipment_category"])
+    w = Warehouse.from_folder(spark, folder)
+    return measures.volume_distribution(None, ["shipment_category"], rolled=w.rollup(["shipment_category"]))
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.kpi_summary(Warehouse.from_folder(spark, folder).fact_with_details)
+    return measures.kpi_summary(None, rolled=Warehouse.from_folder(spark, folder).rollup([]))
 
 
 def time_trend(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse.from_folder(spark, folder)
-    return measures.time_trend(w.star, w.calendar)
+    return measures.time_trend(None, w.calendar, rolled=w.rollup(["Year", "Month_num"]))
 
 
 def monthly_kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse.from_folder(spark, folder)
-    return measures.monthly_kpi_trend(w.star, w.calendar)
+    return measures.monthly_kpi_trend(None, w.calendar, rolled=w.rollup(["Year", "Month_num"]))
 
 
 def kpi_dashboard(spark: SparkSession, folder: str, categories=("Bulk", "Express"), dispatch_from="2026-01-01",
                   dispatch_to="2026-03-31") -> DataFrame:
     """The KPI page: batches and the five measures per origin facility under
-    one shared slicer on dispatch date and category."""
-    rows = Warehouse.from_folder(spark, folder).fact_with_details
-    sliced = marts.slice_star(rows, categories=categories, dispatch_from=dispatch_from, dispatch_to=dispatch_to)
-    return measures.kpis(sliced, ["origin_facility"]).select(
+    one shared slicer on dispatch date and category (header-side columns, so
+    the slicer applies before lines are touched)."""
+    w = Warehouse.from_folder(spark, folder)
+    sliced = marts.slice_star(w.header_side, categories=categories, dispatch_from=dispatch_from,
+                              dispatch_to=dispatch_to)
+    by = ["origin_facility"]
+    return measures.kpis(None, by, rolled=w.rollup(by, sliced)).select(
         "origin_facility", "batches", "same_day_pct", "avg_batch_weight_kg", "total_packages",
         "overload_shipments", "overloaded_pct",
     )
 
 
 def approx_same_day_rate(spark: SparkSession, folder: str) -> DataFrame:
-    rows = Warehouse.from_folder(spark, folder).fact_with_details
-    return measures.approx_same_day_rate(rows, ["shipment_category"])
+    """Every header-side row yields at least one star row, so the header side
+    carries exactly the star's (category, batch, same-day) combinations."""
+    w = Warehouse.from_folder(spark, folder)
+    return measures.approx_same_day_rate(w.header_side, ["shipment_category"])
 
 
 def approx_distinct_batches(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:

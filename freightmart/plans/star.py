@@ -63,6 +63,29 @@ class Warehouse:
         details row that produced them."""
         return marts._fact_rows(self.stg_headers, self.stg_lines, self.details)
 
+    @cached_property
+    def header_side(self) -> DataFrame:
+        """Staged headers paired with the details rows of their batch, with the
+        calendar attributes of the dispatch date: the part of every star row
+        that does not depend on lines."""
+        from pyspark.sql import functions as F
+        start, end = self.bounds
+        hs = self.stg_headers.select(marts.HEADER_FACT_COLUMNS).join(self.details, "shipment_batch_ID", "inner")
+        return hs.select("*", *marts.calendar_columns(F.to_date("dispatch_date"), F.lit(start).cast("date"),
+                                                       F.lit(end).cast("date")))
+
+    @cached_property
+    def line_stats(self) -> DataFrame:
+        from freightmart.operators.measures import line_stats
+        return line_stats(self.stg_lines)
+
+    def rollup(self, by: list[str], header_side: DataFrame | None = None) -> DataFrame:
+        """Per (group, batch) sums and flags of the star, from the header side
+        and the per-batch line statistics (the star is never built)."""
+        from freightmart.operators.measures import batch_rollup_from_parts
+        return batch_rollup_from_parts(header_side if header_side is not None else self.header_side,
+                                       self.line_stats, by)
+
     @cached_property
     def bounds(self) -> tuple:
         return marts.collect_bounds(marts.calendar_bounds(self.stg_headers))

@@ -57,3 +57,34 @@ def test_fact_multiplies_conflicting_headers(spark):
     fact = marts.fact_shipments(staging.stg_batch_shipment(heads), staging.stg_batch_metrics(lines))
     counts = {r[0]: r[1] for r in fact.groupBy("shipment_batch_ID").count().collect()}
     assert counts == {"X": 2 * 3 * 2, "Y": 1}  # h x max(l, 1) x d; the orphan line Z is lost
+
+
+def _same(a, b):
+    import math
+    key = lambda r: tuple((v is None, str(v) if not isinstance(v, float) else "") for v in r)
+    a, b = sorted(map(tuple, a), key=key), sorted(map(tuple, b), key=key)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            assert (math.isclose(u, v, rel_tol=1e-9) if isinstance(u, float) and isinstance(v, float) else u == v), (x, y)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_rollup_from_parts_equals_star_rows(request, spark, which):
+    from freightmart.plans.star import Warehouse
+    w = Warehouse.from_folder(spark, request.getfixturevalue(which))
+    star = w.star
+    for by in [[], ["origin_facility"], ["shipment_category"], ["handling_class"], ["Year", "Month_num"]]:
+        _same(measures.kpis(star, by).collect(), measures.kpis(None, by, rolled=w.rollup(by)).collect())
+    _same(measures.batch_summary(w.fact).collect(),
+          measures.batch_summary_from_parts(w.header_side, w.line_stats).collect())
+    _same(measures.volume_distribution(star, ["shipment_category"]).collect(),
+          measures.volume_distribution(None, ["shipment_category"], rolled=w.rollup(["shipment_category"])).collect())
+    _same(measures.time_trend(star, w.calendar).collect(),
+          measures.time_trend(None, w.calendar, rolled=w.rollup(["Year", "Month_num"])).collect())
+    sliced_rows = marts.slice_star(star, categories=["Bulk", "Express"], dispatch_from="2026-01-01",
+                                   dispatch_to="2026-03-31")
+    sliced_side = marts.slice_star(w.header_side, categories=["Bulk", "Express"], dispatch_from="2026-01-01",
+                                   dispatch_to="2026-03-31")
+    _same(measures.kpis(sliced_rows, ["origin_facility"]).collect(),
+          measures.kpis(None, ["origin_facility"], rolled=w.rollup(["origin_facility"], sliced_side)).collect())
