@@ -65,14 +65,17 @@ class Warehouse:
 
     @cached_property
     def header_side(self) -> DataFrame:
-        """Staged headers paired with the details rows of their batch, with the
-        calendar attributes of the dispatch date: the part of every star row
-        that does not depend on lines."""
+        """Staged headers paired with the details rows of their batch: the part
+        of every star row that does not depend on lines."""
+        return self.stg_headers.select(marts.HEADER_FACT_COLUMNS).join(self.details, "shipment_batch_ID", "inner")
+
+    @cached_property
+    def header_side_by_month(self) -> DataFrame:
+        """The header side with the calendar attributes of the dispatch date."""
         from pyspark.sql import functions as F
         start, end = self.bounds
-        hs = self.stg_headers.select(marts.HEADER_FACT_COLUMNS).join(self.details, "shipment_batch_ID", "inner")
-        return hs.select("*", *marts.calendar_columns(F.to_date("dispatch_date"), F.lit(start).cast("date"),
-                                                       F.lit(end).cast("date")))
+        return self.header_side.select("*", *marts.calendar_columns(
+            F.to_date("dispatch_date"), F.lit(start).cast("date"), F.lit(end).cast("date")))
 
     @cached_property
     def line_stats(self) -> DataFrame:
@@ -83,8 +86,9 @@ class Warehouse:
         """Per (group, batch) sums and flags of the star, from the header side
         and the per-batch line statistics (the star is never built)."""
         from freightmart.operators.measures import batch_rollup_from_parts
-        return batch_rollup_from_parts(header_side if header_side is not None else self.header_side,
-                                       self.line_stats, by)
+        if header_side is None:
+            header_side = self.header_side_by_month if "Year" in by else self.header_side
+        return batch_rollup_from_parts(header_side, self.line_stats, by)
 
     @cached_property
     def bounds(self) -> tuple:
