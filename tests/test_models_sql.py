@@ -6,20 +6,20 @@ import os
 import duckdb
 import pytest
 
-from freightmart.plans import models, reference_sql, reports
+from freightmart.plans import models, duckdb_sql, reports
 
 CASES = [
-    ("stg_batch_shipment", models.stg_batch_shipment, reference_sql.STG_BATCH_SHIPMENT_SQL),
-    ("stg_batch_metrics", models.stg_batch_metrics, reference_sql.STG_BATCH_METRICS_SQL),
-    ("fact_shipments", models.fact_shipments, reference_sql.FACT_SHIPMENTS_SQL),
-    ("dim_shipment_details", models.dim_shipment_details, reference_sql.DIM_SHIPMENT_DETAILS_SQL),
-    ("dim_package_class", models.dim_package_class, reference_sql.DIM_PACKAGE_CLASS_SQL),
-    ("int_routing_rules", models.int_routing_rules, reference_sql.INT_ROUTING_RULES_SQL),
-    ("facility_kpis", reports.facility_kpis, reference_sql.FACILITY_KPIS_SQL),
-    ("same_day_completion_pct", reports.same_day_completion_pct, reference_sql.SAME_DAY_COMPLETION_PCT_SQL),
-    ("total_packages", reports.total_packages, reference_sql.TOTAL_PACKAGES_SQL),
-    ("kpi_summary", reports.kpi_summary, reference_sql.KPI_SUMMARY_SQL),
-    ("batch_summary", reports.batch_summary, reference_sql.BATCH_SUMMARY_SQL),
+    ("stg_batch_shipment", models.stg_batch_shipment, duckdb_sql.STG_BATCH_SHIPMENT_SQL),
+    ("stg_batch_metrics", models.stg_batch_metrics, duckdb_sql.STG_BATCH_METRICS_SQL),
+    ("fact_shipments", models.fact_shipments, duckdb_sql.FACT_SHIPMENTS_SQL),
+    ("dim_shipment_details", models.dim_shipment_details, duckdb_sql.DIM_SHIPMENT_DETAILS_SQL),
+    ("dim_package_class", models.dim_package_class, duckdb_sql.DIM_PACKAGE_CLASS_SQL),
+    ("int_routing_rules", models.int_routing_rules, duckdb_sql.INT_ROUTING_RULES_SQL),
+    ("facility_kpis", reports.facility_kpis, duckdb_sql.FACILITY_KPIS_SQL),
+    ("same_day_completion_pct", reports.same_day_completion_pct, duckdb_sql.SAME_DAY_COMPLETION_PCT_SQL),
+    ("total_packages", reports.total_packages, duckdb_sql.TOTAL_PACKAGES_SQL),
+    ("kpi_summary", reports.kpi_summary, duckdb_sql.KPI_SUMMARY_SQL),
+    ("batch_summary", reports.batch_summary, duckdb_sql.BATCH_SUMMARY_SQL),
 ]
 
 
