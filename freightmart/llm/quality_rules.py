@@ -5,6 +5,8 @@ Everything here is a column expression or an aggregation, so it runs inside Spar
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,14 +102,14 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
         .agg(F.count("gram").alias("raw"), F.count_if("target").alias("target"))
         .where("bucket is not null")
     )
-    total = counts.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))
-    raw_share = F.col("raw") / F.col("all_raw")
-    prior = F.lit(PRIOR * BUCKETS)
-    target_share = (F.col("target") + prior * raw_share) / (F.col("all_target") + prior)
-    ratio = F.when(F.col("all_target") > 0, F.log(target_share / raw_share)).otherwise(0.0)
+    rows = counts.collect()
+    all_raw, all_target = sum(r["raw"] for r in rows), sum(r["target"] for r in rows)
     ratios = [0.0] * BUCKETS
-    for row in counts.join(F.broadcast(total)).select("bucket", ratio.alias("ratio")).collect():
-        ratios[row["bucket"]] = row["ratio"]
+    if all_target:
+        prior = PRIOR * BUCKETS
+        for row in rows:
+            raw_share = row["raw"] / all_raw
+            ratios[row["bucket"]] = math.log((row["target"] + prior * raw_share) / (all_target + prior) / raw_share)
     return ratios
 
 
@@ -126,6 +128,8 @@ def judged(docs: DataFrame, trusted: DataFrame, min_ratio: float = MIN_RATIO) ->
     texts have no words, and so fail.
     """
     scored = with_ratio(with_base_counts(docs), log_ratios(docs, trusted))
-    return scored.select(
+    verdict = F.struct(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "ratio",
         (~F.col("base_failed") & (F.col("ratio") >= min_ratio)).alias("kept"))
+    # A filter on a generated column stays above it; pushed further down, it would compute all counts again.
+    return scored.select(F.inline(F.array(verdict)))
