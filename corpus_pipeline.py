@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightmart.llm import quality_rules, repeated_passages, simhash
+from freightmart.llm import jobs, packing, quality_rules, repeated_passages, secret_scan, simhash
 from freightmart.llm.storage import written
 
 
@@ -28,10 +28,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Puts a mark in the place of every credential."""
+    clean = secret_scan.redacted(docs, secret_scan.scanned(docs, "source"))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of every document and their places in sequences of 1024 tokens."""
+    return packing.packed(docs, jobs.read_tokenizer())
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
     ("near copies", keep_one_of_near_copies),
     ("repeated passages", cut_repeated_passages),
+    ("secrets", redact_secrets),
+    ("packing", pack_sequences),
 ]
 
 
