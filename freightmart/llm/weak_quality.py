@@ -19,7 +19,7 @@ SIZES = (1, 2, 3)
 BITS = 12
 #: The scorer is trained on at most so many documents, chosen by a hash of their id.
 TRAINING_TEXTS = 3000
-MIN_SCORE = 0.5
+MIN_SCORE = 0.4
 
 BAD, GOOD, ABSTAIN = range(3)
 ROUNDS = 50
