@@ -15,7 +15,7 @@ from freightmart.llm import pretokens
 from freightmart.llm.text_arrays import text_chunks
 
 #: Pieces whose ids a task remembers; when full, it starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 #: Longer pieces, in bytes, are merged by way of a queue.
 LONG_PIECE = 100
 

@@ -18,7 +18,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 #: Sequences that a task keeps open at a time.
 OPEN_SEQUENCES = 2048
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 
 PACKED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
