@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from freightmart.functions.text import WHITESPACE_CLASS, strip_whitespace
 
 _WS = "[" + WHITESPACE_CLASS + "]*"
-_DECIMAL_SHAPE = "^" + _WS + r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)" + _WS + r"\z"
+_DECIMAL_SHAPE = "^" + _WS + r"[+-]?[0-9]+\.?[0-9]*" + _WS + r"\z"
 _INTEGER_SHAPE = "^" + _WS + r"[+-]?[0-9]+" + _WS + r"\z"
 
 INT32_MIN = -2147483648

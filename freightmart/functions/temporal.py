@@ -25,7 +25,7 @@ def parse_day_month_year(value: Column | str, fallback: Column | str | None = No
     if fallback is not None:
         v = F.coalesce(F.nullif(v, F.lit("")), _col(fallback))
     s = strip_whitespace(v)
-    parsed = F.try_to_timestamp(s, F.lit("d/M/yyyy"))
+    parsed = F.try_to_date(s, "d/M/yyyy")
     return F.when(s.rlike(_DATE_SHAPE), parsed.cast("timestamp_ntz"))
 
 
@@ -54,7 +54,10 @@ def at_time_of_day(day: Column | str, hhmmss: Column | str) -> Column:
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
-    """(end - start) in hours as a double, NULL if either is NULL."""
-    s, e = _col(start), _col(end)
-    micros = F.unix_micros(e.cast("timestamp")) - F.unix_micros(s.cast("timestamp"))
-    return micros / F.lit(3_600_000_000.0)
+    """(end - start) in hours as a double, NULL if either is NULL.
+
+    Both are read as wall-clock times without a zone, so clock changes don't count.
+    """
+    span = _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+    days, hours, minutes, seconds = (F.extract(F.lit(unit), span).cast("double") for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return days * 24 + hours + minutes / 60 + seconds / 3600

@@ -166,7 +166,7 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Column names, positions, SQL types and row counts of each table."""
     out = None
     for name, df in tables.items():
-        cols = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+        cols = [(i + 1, f.name, f.dataType.simpleString().replace("timestamp_ntz", "timestamp")) for i, f in enumerate(df.schema.fields)]
         meta = df.sparkSession.createDataFrame(cols, "position int, column_name string, data_type string")
         rows = df.count()
         part = meta.select(F.lit(name).alias("table_name"), "position", "column_name", "data_type",

@@ -229,12 +229,17 @@ def monthly_kpi_trend(star: DataFrame | None, calendar: DataFrame, rolled: DataF
     )
 
 
-def approx_same_day_rate(star: DataFrame, by: list[str], rsd: float = 0.01) -> DataFrame:
-    """Same-day share from HyperLogLog estimates of the distinct batch counts."""
+def distinct_estimate(values: Column) -> Column:
+    """Number of distinct values from a sketch: exact for small groups, within about 1% for large ones."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(values, 14))
+
+
+def approx_same_day_rate(star: DataFrame, by: list[str]) -> DataFrame:
+    """Same-day share from sketched counts of distinct batches."""
     ids = F.col("shipment_batch_ID")
     agg = star.groupBy(*by).agg(
-        F.approx_count_distinct(F.when(same_day(), ids), rsd).alias("same_day_est"),
-        F.approx_count_distinct(ids, rsd).alias("batches_est"),
+        distinct_estimate(F.when(same_day(), ids)).alias("same_day_est"),
+        distinct_estimate(ids).alias("batches_est"),
     )
     return agg.select(
         *by,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from freightmart.operators import ledger as ledger_ops
 from freightmart.operators import parsing
-from freightmart.session import workspace
+from freightmart.session import path_exists, workspace
 from freightmart.sources import landing as landing_src
 from freightmart.sources.warehouse import RawTables, append_daily_parquet, read_daily_parquet, write_by_load_date
 from freightmart.tables import RAW_HEADER_COLUMNS, RAW_LINE_COLUMNS, Tables
@@ -150,10 +150,9 @@ class LedgerStore:
 
     def names(self) -> DataFrame:
         seeded = self.spark.read.parquet(self.path + "/seed")
-        try:
-            added = self.spark.read.parquet(self.path + "/added")
-        except Exception:
+        if not path_exists(self.spark, self.path + "/added"):
             return seeded
+        added = self.spark.read.parquet(self.path + "/added")
         return seeded.unionByName(added.select("file_name", "added_on"))
 
 
@@ -317,7 +316,8 @@ def daily_batch_run(spark: SparkSession, folder: str, first_day: dt.date = dt.da
     # The ledger is updated only after the raw write above has finished.
     (parsed.select("file_name", F.col("landing_day").alias("added_on")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("added_on").parquet(ws + "/ledger"))
-    arrivals = days.groupBy("landing_day").agg(F.count(F.lit(1)).alias("arrivals"))
+    every_day = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("landing_day"))
+    arrivals = every_day.join(days.groupBy("landing_day").agg(F.count(F.lit(1)).alias("arrivals")), "landing_day", "left")
     ok = F.col("bad").isNull()
     outcome = parsed.groupBy("landing_day").agg(
         F.count(F.lit(1)).alias("new_files"),
@@ -326,6 +326,6 @@ def daily_batch_run(spark: SparkSession, folder: str, first_day: dt.date = dt.da
         F.coalesce(F.sum(F.when(ok, F.col("sections"))), F.lit(0)).cast("bigint").alias("line_rows"),
     )
     return arrivals.join(outcome, "landing_day", "left").select(
-        "landing_day", "arrivals",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["new_files", "accepted", "rejected", "line_rows"]],
+        "landing_day",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["arrivals", "new_files", "accepted", "rejected", "line_rows"]],
     )

@@ -90,9 +90,9 @@ def approx_same_day_rate(spark: SparkSession, folder: str) -> DataFrame:
     return measures.approx_same_day_rate(w.header_side, ["shipment_category"])
 
 
-def approx_distinct_batches(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct batches per facility and dispatch month."""
+def approx_distinct_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched count, exact for small groups, of distinct batches per facility and dispatch month."""
     stg = Warehouse.from_folder(spark, folder).stg_headers
     return stg.groupBy(
         "origin_facility", F.trunc(F.to_date("dispatch_date"), "month").alias("dispatch_month")
-    ).agg(F.approx_count_distinct("shipment_batch_ID", rsd).cast("double").alias("approx_batches"))
+    ).agg(measures.distinct_estimate(F.col("shipment_batch_ID")).cast("double").alias("approx_batches"))

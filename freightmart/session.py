@@ -12,14 +12,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that keep large joins and aggregations healthy: adaptive execution
-# re-plans partition counts and splits skewed join partitions at run time.
-ADAPTIVE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
@@ -36,8 +28,7 @@ def workspace(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/freightmart/{job}/{uuid.uuid4().hex}"
 
 
-def apply_adaptive_settings(spark: SparkSession) -> None:
-    """Turn on adaptive execution and skew-join splitting where not set."""
-    for key, value in ADAPTIVE_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something has been written at ``path``, in whatever store it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

@@ -1,105 +1,106 @@
-"""A plain-Python parser of batch documents, written from the format's rules,
-used to check the Spark parsing row by row."""
+"""Reads batch documents character by character, without patterns, to check the Spark parsing row by row."""
 
 import datetime as dt
-import re
 
-WS = "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0"
-_WS = "[" + re.escape(WS) + "]"
-SECTION_RE = re.compile(r"\[PACKAGE_TYPE_[0-9]+\]" + _WS + r"*(.*?)(?=\n" + _WS + r"*\[PACKAGE_TYPE_[0-9]+\]|\Z)", re.S)
-PAIR_RE = re.compile(r"(\w+)=([^\n]*)")
-DECIMAL_RE = re.compile(_WS + r"*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)" + _WS + r"*")
-INTEGER_RE = re.compile(_WS + r"*[+-]?[0-9]+" + _WS + r"*")
+BLANKS = "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0"
+MARK = "[PACKAGE_TYPE_"
 
 
-def normalise(content: bytes) -> str:
-    return content.decode("latin-1").replace("\r\n", "\n").replace("\r", "\n")
+def _values(section):
+    """What follows `word=` on each line; a later line with the same word wins."""
+    found = {}
+    for line in section.split("\n"):
+        for at, char in enumerate(line):
+            start = at
+            while char == "=" and start and (line[start - 1].isalnum() or line[start - 1] == "_"):
+                start -= 1
+            if start < at:
+                found[line[start:at]] = line[at + 1:]
+                break
+    return found
 
 
-def header_text(text):
-    i = text.find("[SHIPMENT_BATCH]")
-    if i < 0:
+def _mark_end(text, at):
+    """Where the section mark that begins at `at` ends, or None if there is none."""
+    if not text.startswith(MARK, at):
         return None
-    return text[i + len("[SHIPMENT_BATCH]"):].split("\n[PACKAGE_TYPE", 1)[0]
-
-
-def pairs(section):
-    out = {}
-    for k, v in PAIR_RE.findall(section or ""):
-        out[k] = v
-    return out
-
-
-def parse_date(v, fallback):
-    if v is None or v == "":
-        v = fallback
-    if v is None:
-        return None
-    s = v.strip(WS)
-    if not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", s):
+    end = at + len(MARK)
+    while text[end:end + 1] in tuple("0123456789"):
+        end += 1
+    return end + 1 if end > at + len(MARK) and text[end:end + 1] == "]" else None
+
+
+def _skip_blanks(text, at):
+    while at < len(text) and text[at] in BLANKS:
+        at += 1
+    return at
+
+
+def _package_sections(text):
+    at = 0
+    while at < len(text):
+        inside = _mark_end(text, at)
+        if inside is None:
+            at += 1
+            continue
+        start = at = _skip_blanks(text, inside)
+        while at < len(text) and not (text[at] == "\n" and _mark_end(text, _skip_blanks(text, at))):
+            at += 1
+        yield text[start:at]
+
+
+def _day(text):
+    parts = (text or "").strip(BLANKS).split("/")
+    digits = all(p and all(c in "0123456789" for c in p) for p in parts)
+    if not digits or [len(p) > 2 for p in parts] != [False, False, True] or len(parts[2]) != 4:
         return None
     try:
-        return dt.datetime.strptime(s, "%d/%m/%Y")
+        return dt.datetime(int(parts[2]), int(parts[1]), int(parts[0]))
     except ValueError:
         return None
 
 
-def parse_time(v):
-    if v is None:
-        return None
-    s = v.strip(WS)
-    if not re.fullmatch(r"[0-9]{6}", s):
+def _clock(text):
+    text = (text or "").strip(BLANKS)
+    if len(text) != 6 or any(c not in "0123456789" for c in text):
         return None
-    h, m, sec = int(s[:2]), int(s[2:4]), int(s[4:])
-    if h > 23 or m > 59 or sec > 59:
+    pairs = [text[:2], text[2:4], text[4:]]
+    return ":".join(pairs) if pairs[0] < "24" and max(pairs[1:]) < "60" else None
+
+
+def _number(text, whole):
+    """The number, 0 for a missing one, or None for text that isn't a valid number."""
+    if not text:
+        return 0
+    bare = text.strip(BLANKS)
+    head, dot, tail = bare[bare[:1] in ("+", "-"):].partition(".")
+    if not head or any(c not in "0123456789" for c in head + tail) or (whole and dot):
         return None
-    return f"{s[:2]}:{s[2:4]}:{s[4:]}"
-
-
-def bad_int(v):
-    if v is None or v == "":
-        return False
-    if not INTEGER_RE.fullmatch(v):
-        return True
-    return not (-2147483648 <= int(v.strip(WS)) <= 2147483647)
-
-
-def bad_decimal(v):
-    return v not in (None, "") and not DECIMAL_RE.fullmatch(v)
-
-
-def parse(content: bytes):
-    """(header dict, list of line dicts, first bad (section, key, value) or None)."""
-    text = normalise(content)
-    hp = pairs(header_text(text))
-    header = {
-        "shipment_batch_ID": hp.get("ShipmentBatchID") or "",
-        "dispatch_date": parse_date(hp.get("DispatchDate"), hp.get("Date")),
-        "dispatch_time": parse_time(hp.get("DispatchTime")),
-        "completion_date": parse_date(hp.get("CompletionDate"), hp.get("Date")),
-        "completion_time": parse_time(hp.get("CompletionTime")),
-        "origin_facility_ID": hp.get("OriginFacilityID") or "",
-        "shipment_category": hp.get("ShipmentCategory") or "",
-        "handling_class": hp.get("HandlingClass") or "",
-        "remarks": hp.get("Remarks") or "",
-    }
+    value = int(bare) if whole else float(bare)
+    return value if not whole or -2**31 <= value < 2**31 else None
+
+
+def parse(content):
+    """(header, package lines, first bad (section, key, value) or None)."""
+    text = content.decode("latin-1").replace("\r\n", "\n").replace("\r", "\n")
+    _, _, rest = text.partition("[SHIPMENT_BATCH]")
+    said = _values(rest.partition("\n[PACKAGE_TYPE")[0])
+    header = {column: said.get(key) or "" for column, key in (
+        ("shipment_batch_ID", "ShipmentBatchID"), ("origin_facility_ID", "OriginFacilityID"),
+        ("shipment_category", "ShipmentCategory"), ("handling_class", "HandlingClass"), ("remarks", "Remarks"))}
+    for event in ("Dispatch", "Completion"):
+        header[event.lower() + "_date"] = _day(said.get(event + "Date") or said.get("Date"))
+        header[event.lower() + "_time"] = _clock(said.get(event + "Time"))
     lines, bad = [], None
-    for i, body in enumerate(SECTION_RE.findall(text), start=1):
-        p = pairs(body)
-        w, c, l = p.get("total_weight_kg"), p.get("package_count"), p.get("load_percentage_bp")
-        if bad is None:
-            for key, value, check in [("total_weight_kg", w, bad_decimal), ("package_count", c, bad_int),
-                                      ("load_percentage_bp", l, bad_int)]:
-                if check(value):
-                    bad = (i, key, value)
-                    break
-        lines.append({
-            "section_index": i,
-            "package_class": p.get("package_class") or "",
-            "total_weight_kg": 0.0 if not w else (float(w.strip(WS)) / 1000 if not bad_decimal(w) else None),
-            "load_percentage_bp": 0 if not l else (int(l.strip(WS)) if not bad_int(l) else None),
-            "package_count": 0 if not c else (int(c.strip(WS)) if not bad_int(c) else None),
-            "routing_rules": p.get("routing_rules") or "",
-            "destination_hubs": p.get("destination_hubs") or "",
-        })
+    for index, section in enumerate(_package_sections(text), start=1):
+        said = _values(section)
+        line = {"section_index": index}
+        line |= {key: said.get(key) or "" for key in ("package_class", "routing_rules", "destination_hubs")}
+        for key in ("total_weight_kg", "package_count", "load_percentage_bp"):
+            line[key] = _number(said.get(key), whole=key != "total_weight_kg")
+            if line[key] is None:
+                bad = bad or (index, key, said[key])
+        if line["total_weight_kg"] is not None:
+            line["total_weight_kg"] /= 1000
+        lines.append(line)
     return header, lines, bad
