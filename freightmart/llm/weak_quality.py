@@ -141,8 +141,9 @@ def _fitted(features: np.ndarray, good: np.ndarray, steps: int = 300, rate: floa
     weight /= weight.sum()
     weights, bias = np.zeros(features.shape[1], dtype=np.float32), 0.0
     for _ in range(steps):
-        error = weight * (1 / (1 + np.exp(-(features @ weights + bias))) - good)
-        weights -= rate * (features.T @ error + decay * weights).astype(np.float32)
+        # In the matrix's own precision, or every step would copy it.
+        error = (weight * (1 / (1 + np.exp(-(features @ weights + bias))) - good)).astype(np.float32)
+        weights -= np.float32(rate) * (error @ features + np.float32(decay) * weights)
         bias -= rate / 10 * float(error.sum())
     return QualityScorer(weights, bias)
 
