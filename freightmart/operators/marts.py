@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from freightmart.functions.keys import surrogate_key
 from freightmart.functions.temporal import at_time_of_day
+from freightmart.tables import RAW_HEADER_COLUMNS
 
 FACT_COLUMNS = [
     "id_shipment_details", "id_package_class", "shipment_batch_ID", "dispatch_date", "dispatch_time",
@@ -204,9 +205,29 @@ def slice_star(star: DataFrame, facilities=None, handling=None, categories=None,
         cond = cond & F.col("handling_class").isin(list(handling))
     if categories is not None:
         cond = cond & F.col("shipment_category").isin(list(categories))
-    day = F.to_date("dispatch_date")
+    # The bounds are compared with the column itself, so that they reach the scan.
     if dispatch_from is not None:
-        cond = cond & (day >= F.lit(dispatch_from))
+        cond = cond & (F.col("dispatch_date") >= F.to_date(F.lit(dispatch_from)).cast("timestamp_ntz"))
     if dispatch_to is not None:
-        cond = cond & (day <= F.lit(dispatch_to))
-    return star.where(F.coalesce(cond, F.lit(False)))
+        cond = cond & (F.col("dispatch_date") < F.date_add(F.to_date(F.lit(dispatch_to)), 1).cast("timestamp_ntz"))
+    return star.where(cond)
+
+
+def latest_headers(raw_headers: DataFrame) -> DataFrame:
+    """One raw header per batch ID: the one loaded last."""
+    rest = [c for c in RAW_HEADER_COLUMNS if c not in ("shipment_batch_ID", "creation_data")]
+    latest = raw_headers.groupBy("shipment_batch_ID").agg(F.max(F.struct("creation_data", *rest)).alias("h"))
+    return latest.select("shipment_batch_ID", "h.*").select(RAW_HEADER_COLUMNS)
+
+
+def report_star(stg_headers: DataFrame, stg_lines: DataFrame) -> DataFrame:
+    """The report's fact over staged headers with one row per batch: each line once, keyed to the facility,
+    category, handling and package class dimensions; a header without lines has one row."""
+    def key(column: str, name: str):
+        return F.when(F.col(column).isNotNull(), surrogate_key(column)).alias(name)
+    header_side = add_fact_datetimes(stg_headers).select(
+        "shipment_batch_ID", key("origin_facility", "id_originFacility"), key("shipment_category", "id_shipment_category"),
+        key("handling_class", "id_handlingClass"), "dispatch_datetime", "completion_datetime")
+    return _pair_with_lines(header_side, stg_lines).select(
+        "shipment_batch_ID", "id_originFacility", "id_shipment_category", "id_handlingClass",
+        key("package_class", "id_package_class"), "dispatch_datetime", "completion_datetime", *LINE_MEASURES[1:])

@@ -214,6 +214,35 @@ def time_trend(star: DataFrame | None, calendar: DataFrame, rolled: DataFrame |
     )
 
 
+def calendar_drilldown(calendar: DataFrame, daily: DataFrame) -> DataFrame:
+    """Volumes of every calendar year, month and day, with packages since 1 January and of the year before.
+
+    ``daily`` has one row per (dispatch_day, batch), see :func:`batch_rollup_from_parts`.
+    """
+    def periods(day: str) -> Column:
+        starts = {"year": F.trunc(day, "year"), "month": F.trunc(day, "month"), "day": F.col(day)}
+        return F.array(*[F.struct(F.lit(g).alias("grain"), s.alias("period_start")) for g, s in starts.items()])
+
+    key = ["grain", "period_start"]
+    volumes = daily.select(F.inline(periods("dispatch_day")), "shipment_batch_ID", "batch_weight_kg", "batch_packages").groupBy(key).agg(
+        F.count_distinct("shipment_batch_ID").alias("batches"), F.sum("batch_weight_kg").alias("total_weight_kg"),
+        F.sum("batch_packages").alias("total_packages"))
+    filled = calendar.select(F.inline(periods("Date"))).distinct().join(volumes, key, "left").select(
+        *key, *[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in
+                [("batches", "bigint"), ("total_weight_kg", "double"), ("total_packages", "bigint")]])
+    # Twelve months of 31 places each: the same day a year earlier is 372 places back.
+    place = F.year("period_start") * 372 + F.month("period_start") * 31 + F.dayofmonth("period_start")
+    by_place = Window.partitionBy("grain").orderBy(place)
+    this_year = Window.partitionBy("grain", F.year("period_start")).orderBy("period_start")
+    year_before = F.sum("total_packages").over(by_place.rangeBetween(-372, -372))
+    day_before_that = F.sum("total_packages").over(by_place.rangeBetween(-373, -373))
+    leap_day = (F.col("grain") == "day") & (F.month("period_start") == 2) & (F.dayofmonth("period_start") == 29)
+    return filled.select(
+        *key, "batches", "total_weight_kg", "total_packages",
+        F.sum("total_packages").over(this_year).alias("packages_ytd"),
+        F.when(leap_day, day_before_that).otherwise(year_before).alias("packages_prior_year"))
+
+
 def monthly_kpi_trend(star: DataFrame | None, calendar: DataFrame, rolled: DataFrame | None = None) -> DataFrame:
     """KPIs per calendar month of dispatch, keeping months without shipments."""
     by = ["Year", "Month_num"]

@@ -261,6 +261,18 @@ def ingest_audit(parsed: DataFrame) -> DataFrame:
     )
 
 
+def batches_lost_to_rejects(parsed: DataFrame, raw_headers: DataFrame) -> DataFrame:
+    """Batches that only rejected documents name and that the warehouse lacks, with the days these landed."""
+    named = F.struct(F.col("header.shipment_batch_ID").alias("shipment_batch_ID"), "landing_day",
+                     F.col("bad").isNotNull().alias("is_rejected"))
+    files = parsed.select(F.inline(F.when(F.col("header.shipment_batch_ID") != "", F.array(named))))
+    per_batch = files.groupBy("shipment_batch_ID").agg(
+        F.count(F.lit(1)).alias("rejected_files"), F.bool_and("is_rejected").alias("all_rejected"),
+        F.min("landing_day").alias("first_day"), F.max("landing_day").alias("last_day"))
+    lost = per_batch.where("all_rejected").drop("all_rejected")
+    return lost.join(raw_headers.select("shipment_batch_ID"), "shipment_batch_ID", "left_anti")
+
+
 def reject_reasons_by_day(parsed: DataFrame) -> DataFrame:
     """Rejected documents per landing day and first bad key, with the day's
     document count."""

@@ -20,7 +20,7 @@ from freightmart.operators import parsing
 from freightmart.session import path_exists, workspace
 from freightmart.sources import landing as landing_src
 from freightmart.sources.warehouse import RawTables, append_daily_parquet, read_daily_parquet, write_by_load_date
-from freightmart.tables import RAW_HEADER_COLUMNS, RAW_LINE_COLUMNS, Tables
+from freightmart.tables import RAW_HEADER_TABLE, RAW_LINE_COLUMNS, RAW_LINE_TABLE, Tables
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +78,12 @@ def reject_reasons_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return parsing.reject_reasons_by_day(parsed)
 
 
+def batches_lost_to_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches missing because every file that names them was rejected; their senders owe new files."""
+    t = Tables(spark, folder)
+    return parsing.batches_lost_to_rejects(parsed_documents(t.landing_files, dt.datetime(2026, 6, 4, 1)), t.raw_headers)
+
+
 def ingest_audit(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 3)) -> DataFrame:
     day_files = Tables(spark, folder).landing_files.where(F.col("landing_day") == F.lit(day))
     audit = parsing.ingest_audit(parsed_documents(day_files, load_time_for(day)))
@@ -87,10 +93,10 @@ def ingest_audit(spark: SparkSession, folder: str, day: dt.date = dt.date(2026,
 # -- landing area and ledger -----------------------------------------------------------------------------
 
 def scan_landing_day(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 15)) -> DataFrame:
-    """Land every object in a day-partitioned landing area, then read one
-    day's prefix back; the scan touches only that day's partition."""
+    """Land one day's objects in the day-partitioned landing area, then read
+    that day's prefix back."""
     root = workspace(spark, "landing") + "/area"
-    landing_src.write_landing_area(Tables(spark, folder).landing_files, root, mode="overwrite")
+    landing_src.write_landing_area(Tables(spark, folder).landing_files.where(F.col("landing_day") == F.lit(day)), root)
     return landing_src.scan_landing_day(landing_src.read_landing_day(spark, root, day), day)
 
 
@@ -280,6 +286,20 @@ def append_raw_tables(spark: SparkSession, folder: str, day: dt.date = dt.date(2
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_appended bigint, rows_after bigint")
 
 
+def cluster_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the raw tables in their declared layout and describe what reads back: rows and batches of each
+    load date of the headers, and of the line table as a whole."""
+    t = Tables(spark, folder)
+    raw = RawTables(spark, workspace(spark, "clustered"))
+    raw.append(t.raw_headers, t.raw_lines)
+    size = [F.count(F.lit(1)).alias("row_count"), F.count_distinct("shipment_batch_ID").alias("batches")]
+    headers = raw.headers_by_load_date().groupBy("load_date").agg(*size).select(
+        F.lit(RAW_HEADER_TABLE).alias("table_name"), "load_date", "row_count", "batches")
+    lines = raw.lines().agg(*size).select(
+        F.lit(RAW_LINE_TABLE).alias("table_name"), F.lit(None).cast("date").alias("load_date"), "row_count", "batches")
+    return headers.unionByName(lines)
+
+
 def daily_batch_run(spark: SparkSession, folder: str, first_day: dt.date = dt.date(2026, 6, 1),
                     last_day: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
     """Upload and ingest every landing day in order, carrying the ledger.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from freightmart.operators import marts, staging
 from freightmart.plans.star import Warehouse
+from freightmart.session import workspace
+from freightmart.sources.warehouse import publish_table
 from freightmart.tables import Tables
 
 
@@ -94,3 +96,21 @@ def slice_star(spark: SparkSession, folder: str, facilities=("Hub N02", "Hub E04
     star = Warehouse.from_folder(spark, folder).star
     return marts.slice_star(star, facilities=facilities, handling=handling, dispatch_from=dispatch_from,
                             dispatch_to=dispatch_to)
+
+
+def report_star(spark: SparkSession, folder: str, namespace: str = "report_shipment") -> DataFrame:
+    """Publish the report's own star as tables, its fact keyed to one dimension per attribute and fed by the
+    latest header of each batch, so that no line is multiplied; returns the fact."""
+    w = Warehouse.from_folder(spark, folder)
+    tables = {
+        "fact_report": marts.report_star(staging.stg_batch_shipment(marts.latest_headers(w.raw_headers)), w.stg_lines),
+        "dim_origin_facility": marts.dim_origin_facility(w.stg_headers),
+        "dim_shipment_category": marts.dim_shipment_category(w.stg_headers),
+        "dim_handling_class": marts.dim_handling_class(w.stg_headers),
+        "dim_package_class": w.package_classes,
+        "dim_calendar": w.calendar,
+    }
+    location = workspace(spark, "report_star")
+    for name, df in tables.items():
+        publish_table(spark, df, namespace, name, location)
+    return spark.table(f"`{namespace}`.`fact_report`")

@@ -96,3 +96,10 @@ def approx_distinct_batches(spark: SparkSession, folder: str) -> DataFrame:
     return stg.groupBy(
         "origin_facility", F.trunc(F.to_date("dispatch_date"), "month").alias("dispatch_month")
     ).agg(measures.distinct_estimate(F.col("shipment_batch_ID")).cast("double").alias("approx_batches"))
+
+
+def calendar_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Volumes by year, month and day of dispatch, for the report's date drill-down."""
+    w = Warehouse.from_folder(spark, folder)
+    by_day = w.header_side.withColumn("dispatch_day", F.to_date("dispatch_date"))
+    return measures.calendar_drilldown(w.calendar, w.rollup(["dispatch_day"], by_day))

@@ -1,8 +1,8 @@
 """Warehouse sinks: daily Parquet folders, the raw tables and published layers.
 
 The raw header table is partitioned by the date of its load time
-(``load_date``); the line table is append-only and unpartitioned (it carries
-no load time).  Both only ever receive appends; nothing is merged.
+(``load_date``); the line table, which carries no load time, is clustered by
+batch and package class.  Both only ever receive appends; nothing is merged.
 """
 
 from __future__ import annotations
@@ -32,6 +32,15 @@ def write_by_load_date(df: DataFrame, root: str, mode: str = "append") -> None:
     df.withColumn("load_date", F.to_date("creation_data")).hint("rebalance", "load_date").write.mode(mode).partitionBy("load_date").parquet(root)
 
 
+def write_clustered_lines(lines: DataFrame, path: str) -> None:
+    """Append lines in the order of batch and package class, so that readers of
+    a few batches skip most files.  The hash of the whole row lets a batch of
+    any size spread over several files."""
+    cluster = ["shipment_batch_ID", "package_class"]
+    (lines.repartitionByRange(*cluster, F.xxhash64(*lines.columns)).sortWithinPartitions(*cluster)
+     .write.mode("append").parquet(path))
+
+
 def read_daily_parquet(spark: SparkSession, root: str, load_day: dt.date) -> DataFrame:
     """One load day's rows; the partition filter prunes the other days."""
     return spark.read.parquet(root).where(F.col("load_date") == F.lit(load_day).cast("date"))
@@ -65,11 +74,13 @@ class RawTables:
         if headers is not None:
             write_by_load_date(headers.select(RAW_HEADER_SCHEMA.fieldNames()), self.header_path)
         if lines is not None:
-            lines.select(RAW_LINE_SCHEMA.fieldNames()).write.mode("append").parquet(self.line_path)
+            write_clustered_lines(lines.select(RAW_LINE_SCHEMA.fieldNames()), self.line_path)
+
+    def headers_by_load_date(self) -> DataFrame:
+        return self.spark.read.schema(_HEADER_WITH_LOAD_DATE).parquet(self.header_path)
 
     def headers(self) -> DataFrame:
-        return self.spark.read.schema(_HEADER_WITH_LOAD_DATE).parquet(self.header_path).select(
-            RAW_HEADER_SCHEMA.fieldNames())
+        return self.headers_by_load_date().select(RAW_HEADER_SCHEMA.fieldNames())
 
     def lines(self) -> DataFrame:
         return self.spark.read.schema(RAW_LINE_SCHEMA).parquet(self.line_path)
