@@ -12,6 +12,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.llm.storage import written
+
 #: A candidate is a run of at least 16 of these characters with a digit in it.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
 #: Words before a candidate that name a credential.
@@ -116,7 +118,7 @@ def secrets(found: DataFrame, forest: RandomForestClassificationModel | None, mi
 
 def scanned(docs: DataFrame, path: str | None = None) -> DataFrame:
     """The secrets in `docs`, by a forest that learns from the findings that strict rules can label."""
-    found = candidates(docs, dictionary(docs), path)
+    found = written(candidates(docs, dictionary(docs), path), "findings")
     return secrets(found, learned(with_labels(found)))
 
 
