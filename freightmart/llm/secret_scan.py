@@ -35,7 +35,9 @@ def dictionary(docs: DataFrame) -> list[str]:
     """The most frequent words of 3 to 15 letters, counted over every text."""
     words = docs.select(F.explode_outer(F.split(F.lower("text"), "[^a-z]+")).alias("word"))
     words = words.where(F.length("word").between(3, 15)).groupBy("word").count().where("count > 1")
-    return [r["word"] for r in words.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
+    # Written first: collected directly, every partition's own most frequent words would go to the driver.
+    frequent = written(words.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).select("word"), "dictionary")
+    return [r["word"] for r in frequent.collect()]
 
 
 def features(value: str, before: str, after: str, path: str, known: set[str]) -> list[float]:
