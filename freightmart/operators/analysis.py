@@ -49,15 +49,14 @@ def rule_bound_conflicts(stg_lines: DataFrame) -> DataFrame:
     """Class rule positions whose lines disagree, and whether the per-slot
     maximum forms a tuple no line carries."""
     tuples = line_rule_tuples(stg_lines).distinct()
-    return tuples.groupBy("package_class", "rule_index").agg(
-        F.count(F.lit(1)).alias("variants"),
-        F.max("s0").alias("m0"), F.max("s2").alias("m2"), F.max("s3").alias("m3"),
-        F.collect_list(F.struct("s0", "s2", "s3")).alias("all"),
-    ).where(F.col("variants") >= 2).select(
-        "package_class", "rule_index", "variants",
-        (~F.exists("all", lambda t: t["s0"].eqNullSafe(F.col("m0")) & t["s2"].eqNullSafe(F.col("m2"))
-                   & t["s3"].eqNullSafe(F.col("m3")))).alias("mixed"),
-    )
+    slots = ["package_class", "rule_index", "s0", "s2", "s3"]
+    rules = tuples.groupBy("package_class", "rule_index").agg(
+        F.count(F.lit(1)).alias("variants"), *[F.max(s).alias(s) for s in slots[2:]],
+    ).where(F.col("variants") >= 2)
+    carried = tuples.select(*[F.col(c).alias(f"line_{c}") for c in slots], F.lit(True).alias("carried"))
+    same = [F.col(c).eqNullSafe(F.col(f"line_{c}")) for c in slots]
+    return rules.join(carried, same, "left").select(
+        "package_class", "rule_index", "variants", F.col("carried").isNull().alias("mixed"))
 
 
 def conflicting_headers(stg_headers: DataFrame, details: DataFrame, stg_lines: DataFrame) -> DataFrame:

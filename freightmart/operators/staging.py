@@ -102,21 +102,6 @@ def int_routing_rules(stg_lines: DataFrame) -> DataFrame:
     )
 
 
-def rule_tuples(stg_lines: DataFrame) -> DataFrame:
-    """Per staged line and rule position, its (slot 0, slot 2, slot 3) tuple,
-    a missing slot being NULL.  Used to explain conflicting rule bounds."""
-    tokens = stg_lines.select(
-        F.monotonically_increasing_id().alias("line_id"), "package_class",
-        F.posexplode(split_pipes("routing_rules")).alias("pos", "token"),
-    )
-    slot = F.col("pos") % 4
-    return tokens.groupBy("line_id", "package_class", (F.col("pos") / 4).cast("bigint").alias("rule_index")).agg(
-        F.max(F.when(slot == 0, F.col("token"))).alias("s0"),
-        F.max(F.when(slot == 2, F.col("token"))).alias("s2"),
-        F.max(F.when(slot == 3, F.col("token"))).alias("s3"),
-    )
-
-
 def int_destination_hubs(raw_lines: DataFrame) -> DataFrame:
     """Distinct (batch, cleaned class, hub) triples from the raw lines; empty
     hub pieces are dropped, repeats collapse."""
