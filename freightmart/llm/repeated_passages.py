@@ -210,7 +210,11 @@ def _compare_edges(batches: Iterator[pa.RecordBatch], min_words: int, key_words:
 
 
 def _matches(table: pa.Table, min_words: int, key_words: int) -> list[np.ndarray]:
-    """For each suffix, its matches with the nearest earlier texts on both sides, in suffix order and in order of the words before."""
+    """For each suffix, its matches with the nearest earlier texts on both sides, in suffix order and in order of the words before.
+
+    A passage may share more words with other texts on each side than with its own source, which then isn't a
+    neighbour. So each suffix is also compared with the earliest copy of every `min_words` words around its key.
+    """
     key, doc, word = (table[c].to_numpy() for c in ("key", "doc_id", "word"))
     again = key[1:] == key[:-1]
     shared = np.flatnonzero(np.append(again, False) | np.insert(again, 0, False))
@@ -224,7 +228,15 @@ def _matches(table: pa.Table, min_words: int, key_words: int) -> list[np.ndarray
     before = np.ascontiguousarray(context[:, half:]).view(f"V{2 * half}")[:, 0]
     by_left = np.lexsort([age, _ranks(before), key])
     pairs = [p for order in (np.arange(len(key)), by_left) for p in _earlier(order, key, age)]
-    new, old = np.unique(np.concatenate(pairs), axis=0).T
+    oldest = np.arange(len(key))
+    for rows, _, hashes in _windows(key, context):
+        linked = oldest.copy()
+        linked[rows] = _earliest(hashes, age[rows], rows)
+        # Most windows of a suffix have the same earliest copy.
+        turns = np.flatnonzero((linked != oldest) & (linked != np.arange(len(key))))
+        pairs.append(np.stack([turns, linked[turns]], axis=1))
+        oldest = linked
+    new, old = np.divmod(np.unique(np.concatenate(pairs) @ np.array([len(key), 1])), len(key))
     after = key_words + _common(context[new, :half], context[old, :half])
     ahead = _common(context[new, half:], context[old, half:])
     long = after + ahead >= min_words
@@ -232,6 +244,35 @@ def _matches(table: pa.Table, min_words: int, key_words: int) -> list[np.ndarray
     return [doc[new], word[new] - ahead, word[new] + after, doc[old], word[old] - ahead]
 
 
+def _windows(key: np.ndarray, context: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """`(rows, ahead, hashes)` for each number of words ahead of the key: the passages of least length with the key in them.
+
+    Rows whose text ends within the passage are left out.
+    """
+    half = context.shape[1] // 2
+    after, before = [key.view(np.uint64)], [np.zeros(len(key), dtype=np.uint64)]
+    for step in range(half):
+        after.append(_mixed(after[-1] * WORD_BASE + context[:, step]))
+        before.append(_mixed(before[-1] * WORD_BASE + context[:, half + step]))
+    for ahead in range(half + 1):
+        whole = np.ones(len(key), dtype=bool)
+        if ahead:
+            whole &= context[:, half + ahead - 1] > 0
+        if ahead < half:
+            whole &= context[:, half - ahead - 1] > 0
+        rows = np.flatnonzero(whole)
+        yield rows, ahead, _mixed(after[half - ahead][rows] + BYTE_BASE * before[ahead][rows] + np.uint64(ahead))
+
+
+def _earliest(hashes: np.ndarray, age: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each of `rows`, the one of the smallest age that has the same hash."""
+    by_age = np.argsort(age)
+    _, first, group = np.unique(hashes[by_age], return_index=True, return_inverse=True)
+    out = np.empty_like(rows)
+    out[by_age] = rows[by_age[first[group]]]
+    return out
+
+
 def _ranks(values: np.ndarray) -> np.ndarray:
     raw = values.tolist()
     rank = {v: i for i, v in enumerate(sorted(set(raw)))}

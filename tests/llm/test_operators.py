@@ -107,26 +107,55 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(31)} | {i: 100 for i in range(100, 140)}
 
 
-def test_repeated_passages_are_every_repeated_window(docs, texts):
-    words = {i: (t or "").encode().split() for i, t in texts.items()}
-    seen, expected = set(), {i: set() for i in words}
+def repeated_places(words):
+    """The places in every text that lie in a window of 51 words found earlier."""
+    seen, places = set(), {i: set() for i in words}
     for i in sorted(words):
         for j in range(len(words[i]) - 50):
             window = tuple(words[i][j:j + 51])
-            expected[i] |= set(range(j, j + 51)) if window in seen else set()
+            places[i] |= set(range(j, j + 51)) if window in seen else set()
             seen.add(window)
+    return places
+
+
+def listed_places(passages, words):
+    """The places in every text that `passages` covers; each passage must equal its source."""
     got = {i: set() for i in words}
-    passages = repeated_passages.repeated_passages(docs)
     for r in passages.collect():
         assert words[r.doc_id][r.first_word:r.first_word + r.n_words] == words[r.source_id][r.source_word:r.source_word + r.n_words]
         got[r.doc_id] |= set(range(r.first_word, r.first_word + r.n_words))
-    assert got == expected
+    return got
+
+
+def test_repeated_passages_are_every_repeated_window(docs, texts):
+    words = {i: (t or "").encode().split() for i, t in texts.items()}
+    passages = repeated_passages.repeated_passages(docs)
+    got = listed_places(passages, words)
+    assert got == repeated_places(words)
     left = {r.doc_id: r.text for r in repeated_passages.without_repeats(docs, passages).collect()}
     for i in words:
         rest = [w for j, w in enumerate(words[i]) if j not in got[i]]
         assert (left[i] or "").encode().split() == rest if rest or not words[i] else i not in left
 
 
+def filled_forms(n, kinds=2):
+    """Copies of invented forms that share their middle, each copy with two words of its own."""
+    middle, forms = prose(50, 40).split(), []
+    for i in range(n):
+        words = prose(100 + i % kinds, 30).split() + middle + prose(200 + i % kinds, 30).split()
+        for at in random.Random(i).sample(range(len(words)), 2):
+            words[at] = f"field{i}"
+        forms.append((i, " ".join(words)))
+    return forms
+
+
+def test_repeats_split_between_several_texts_are_found(spark):
+    forms = filled_forms(200)
+    words = {i: t.split() for i, t in forms}
+    passages = repeated_passages.repeated_passages(spark.createDataFrame(forms, "doc_id long, text string"))
+    assert listed_places(passages, words) == repeated_places(words)
+
+
 def test_pieces_and_ids_equal_the_libraries():
     folder = os.environ["TOKENIZER_DIR"]
     ranks = byte_bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
