@@ -23,6 +23,9 @@ MIN_WORDS = 51
 #: Words after a suffix start that its sort key covers whole; the rest of the passage is context.
 KEY_WORDS = 25
 
+#: Pairs of suffixes whose words are compared together.
+PAIRS_AT_ONCE = 50_000
+
 BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 SUFFIX = "key long, context binary, doc_id long, word long"
@@ -41,18 +44,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key_words: in
     order = ["key", "context", "doc_id", "word"]
     found = written(
         suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-            lambda batches: _compare_partition(batches, min_words, key_words), f"{MATCH}, {_edge(SUFFIX)}"),
+            lambda batches: _compare_partition(batches, min_words, key_words), f"{MATCH}, window long"),
         "passages")
-    # A run of equal keys may go on in the next partition: a few rows at each partition's ends are compared again.
-    edges = found.where("edge_key is not null").select(*[F.col(f"edge_{c}").alias(c) for c in order])
-    across = edges.repartition(1).sortWithinPartitions(*order).mapInArrow(
-        lambda batches: _compare_edges(batches, min_words, key_words), MATCH)
-    matches = found.where("edge_key is null").select(across.columns).union(across)
-    return _joined_up(matches)
+    matches = found.where("window is null").drop("window")
+    return _joined_up(matches.union(_across(found.where("window is not null"))))
 
 
-def _edge(schema: str) -> str:
-    return ", ".join(f"edge_{c.strip()}" for c in schema.split(","))
+def _across(first_copies: DataFrame) -> DataFrame:
+    """Matches between partitions, from the first copy that each partition has of a `window`."""
+    place = F.struct("doc_id", "first_word")
+    return (
+        first_copies.withColumn("source", F.min(place).over(Window.partitionBy("window"))).where(place != F.col("source"))
+        .select("doc_id", "first_word", "end_word", F.col("source.doc_id").alias("source_id"), F.col("source.first_word").alias("source_word"))
+    )
 
 
 def _joined_up(matches: DataFrame) -> DataFrame:
@@ -181,67 +185,74 @@ def _read(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
 
 
 def _compare_partition(batches: Iterator[pa.RecordBatch], min_words: int, key_words: int) -> Iterator[pa.RecordBatch]:
-    """Matches in one sorted partition, then the rows that the neighbouring partitions may continue."""
+    """Matches in one sorted partition, then the first copies of windows that neighbouring partitions may have too.
+
+    Each suffix is compared with the nearest earlier texts on both sides, in suffix order and in order of the words
+    before. A passage may share more words with other texts on each side than with its own source, which then isn't a
+    neighbour. So where no neighbour has all of some `min_words` words around a key, their earliest copy is compared too.
+    """
     table = _read(batches)
     if table is None:
         return
-    names = [c.split()[0] for c in MATCH.split(", ")]
-    key = table["key"].to_numpy()
-    matches = _matches(table, min_words, key_words)
-    blank = pa.nulls(len(matches[0]))
-    types = [pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-    edge_names = [f"edge_{c}" for c in table.column_names]
-    yield pa.record_batch([*map(pa.array, matches), *[blank.cast(t) for t in types]], names=names + edge_names)
-    order = np.lexsort([table["word"].to_numpy(), table["doc_id"].to_numpy()])
-    edges = set()
-    for k in {key[0], key[-1]}:
-        low, high = np.searchsorted(key, k), np.searchsorted(key, k, side="right")
-        earliest = order[(order >= low) & (order < high)][0]
-        edges |= {int(low), int(high) - 1, int(earliest)}
-    rows = table.take(pa.array(sorted(edges))).combine_chunks()
-    blank = pa.nulls(len(edges), pa.int64())
-    yield pa.record_batch([*[blank] * len(names), *[rows[c].chunk(0) for c in table.column_names]], names=names + edge_names)
-
-
-def _compare_edges(batches: Iterator[pa.RecordBatch], min_words: int, key_words: int) -> Iterator[pa.RecordBatch]:
-    table = _read(batches)
-    if table is not None:
-        yield pa.record_batch(list(map(pa.array, _matches(table, min_words, key_words))), names=[c.split()[0] for c in MATCH.split(", ")])
-
-
-def _matches(table: pa.Table, min_words: int, key_words: int) -> list[np.ndarray]:
-    """For each suffix, its matches with the nearest earlier texts on both sides, in suffix order and in order of the words before.
-
-    A passage may share more words with other texts on each side than with its own source, which then isn't a
-    neighbour. So each suffix is also compared with the earliest copy of every `min_words` words around its key.
-    """
     key, doc, word = (table[c].to_numpy() for c in ("key", "doc_id", "word"))
     again = key[1:] == key[:-1]
-    shared = np.flatnonzero(np.append(again, False) | np.insert(again, 0, False))
-    if not len(shared):
-        return [np.empty(0, dtype=np.int64)] * 5
+    # The first and the last key may go on in the neighbouring partitions.
+    shared = np.flatnonzero(np.append(again, False) | np.insert(again, 0, False) | (key == key[0]) | (key == key[-1]))
     key, doc, word = key[shared], doc[shared], word[shared]
-    context = np.frombuffer(b"".join(table["context"].take(pa.array(shared)).to_pylist()), dtype=">u2").reshape(len(shared), -1)
+    context = pa.concat_arrays(table["context"].take(pa.array(shared)).chunks)
+    context = np.frombuffer(context.buffers()[2], dtype=">u2", count=len(shared) * (min_words - key_words) * 2).reshape(len(shared), -1)
+    del table
     half = context.shape[1] // 2
     age = np.empty(len(key), dtype=np.int64)
     age[np.lexsort([word, doc])] = np.arange(len(key))
-    before = np.ascontiguousarray(context[:, half:]).view(f"V{2 * half}")[:, 0]
-    by_left = np.lexsort([age, _ranks(before), key])
-    pairs = [p for order in (np.arange(len(key)), by_left) for p in _earlier(order, key, age)]
-    oldest = np.arange(len(key))
-    for rows, _, hashes in _windows(key, context):
-        linked = oldest.copy()
-        linked[rows] = _earliest(hashes, age[rows], rows)
-        # Most windows of a suffix have the same earliest copy.
-        turns = np.flatnonzero((linked != oldest) & (linked != np.arange(len(key))))
-        pairs.append(np.stack([turns, linked[turns]], axis=1))
-        oldest = linked
-    new, old = np.divmod(np.unique(np.concatenate(pairs) @ np.array([len(key), 1])), len(key))
-    after = key_words + _common(context[new, :half], context[old, :half])
-    ahead = _common(context[new, half:], context[old, half:])
-    long = after + ahead >= min_words
-    new, old, after, ahead = new[long], old[long], after[long], ahead[long]
-    return [doc[new], word[new] - ahead, word[new] + after, doc[old], word[old] - ahead]
+    before = np.ascontiguousarray(context[:, half:]).view(f"S{2 * half}")[:, 0]
+    by_left = np.lexsort([age, np.unique(before, return_inverse=True)[1], key])
+    pairs = np.concatenate([p for order in (np.arange(len(key)), by_left) for p in _earlier(order, key, age)])
+    new, old = np.divmod(np.unique(pairs @ np.array([len(key), 1])), len(key))
+
+    def compared(new: np.ndarray, old: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+        """The rows that have a match, which windows around their keys it covers, and the matches."""
+        after, ahead = _common(context[new, :half], context[old, :half]), _common(context[new, half:], context[old, half:])
+        long = key_words + after + ahead >= min_words
+        new, old, after, ahead = new[long], old[long], after[long], ahead[long]
+        windows = np.arange(half + 1)
+        covers = (windows >= half - after[:, None]) & (windows <= ahead[:, None])
+        return new, covers, _found([doc[new], word[new] - ahead, word[new] + key_words + after, doc[old], word[old] - ahead, None])
+
+    covered = np.zeros((len(key), half + 1), dtype=bool)
+    for at in range(0, len(new), PAIRS_AT_ONCE):
+        rows, covers, matches = compared(new[at : at + PAIRS_AT_ONCE], old[at : at + PAIRS_AT_ONCE])
+        yield matches
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        covered[rows[starts]] |= np.logical_or.reduceat(covers, starts, axis=0)
+    del pairs, new, old
+    reach = _reach(key, context[:, :half])
+    for rows, ahead, hashes in _windows(key, context):
+        earliest = _earliest(hashes, age[rows], rows)
+        left = (earliest != rows) & ~covered[rows, ahead]
+        new, covers, matches = compared(rows[left], earliest[left])
+        yield matches
+        covered[new] |= covers
+        sent = (earliest == rows) & (reach[rows] >= half - ahead)
+        first = word[rows[sent]] - ahead
+        yield _found([doc[rows[sent]], first, first + min_words, None, None, hashes[sent].view(np.int64)])
+
+
+def _found(columns: list[np.ndarray | None]) -> pa.RecordBatch:
+    names = [*(c.split()[0] for c in MATCH.split(", ")), "window"]
+    return pa.record_batch([pa.nulls(len(columns[0]), pa.int64()) if c is None else pa.array(c, pa.int64()) for c in columns], names=names)
+
+
+def _reach(key: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """How many words after its key each row shares with the partition's first or last row; -1 if not even the key.
+
+    Rows are sorted by these words, so another partition can only have what is shared with the row next to it.
+    """
+    reach = np.full(len(key), -1)
+    for end in (0, -1):
+        same = np.flatnonzero(key == key[end])
+        reach[same] = np.maximum(reach[same], _common(after[same], after[[end]]))
+    return reach
 
 
 def _windows(key: np.ndarray, context: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
@@ -250,18 +261,19 @@ def _windows(key: np.ndarray, context: np.ndarray) -> Iterator[tuple[np.ndarray,
     Rows whose text ends within the passage are left out.
     """
     half = context.shape[1] // 2
-    after, before = [key.view(np.uint64)], [np.zeros(len(key), dtype=np.uint64)]
+    after_power, before_power = _powers(WORD_BASE, half), _powers(BYTE_BASE, half)
+    total = key.view(np.uint64).copy()
     for step in range(half):
-        after.append(_mixed(after[-1] * WORD_BASE + context[:, step]))
-        before.append(_mixed(before[-1] * WORD_BASE + context[:, half + step]))
+        total += context[:, step] * after_power[step + 1]
     for ahead in range(half + 1):
         whole = np.ones(len(key), dtype=bool)
         if ahead:
+            total += context[:, half + ahead - 1] * before_power[ahead] - context[:, half - ahead] * after_power[half - ahead + 1]
             whole &= context[:, half + ahead - 1] > 0
         if ahead < half:
             whole &= context[:, half - ahead - 1] > 0
         rows = np.flatnonzero(whole)
-        yield rows, ahead, _mixed(after[half - ahead][rows] + BYTE_BASE * before[ahead][rows] + np.uint64(ahead))
+        yield rows, ahead, _mixed(total[rows] + np.uint64(ahead))
 
 
 def _earliest(hashes: np.ndarray, age: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -273,12 +285,6 @@ def _earliest(hashes: np.ndarray, age: np.ndarray, rows: np.ndarray) -> np.ndarr
     return out
 
 
-def _ranks(values: np.ndarray) -> np.ndarray:
-    raw = values.tolist()
-    rank = {v: i for i, v in enumerate(sorted(set(raw)))}
-    return np.array([rank[v] for v in raw])
-
-
 def _earlier(order: np.ndarray, key: np.ndarray, age: np.ndarray) -> list[np.ndarray]:
     """Pairs (row, nearest row of a smaller age) before and after each row of `order`, within its key."""
     sides = []

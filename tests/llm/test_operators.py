@@ -156,6 +156,17 @@ def test_repeats_split_between_several_texts_are_found(spark):
     assert listed_places(passages, words) == repeated_places(words)
 
 
+def test_repeats_are_found_across_sorted_partitions(spark):
+    forms = filled_forms(600)
+    words = {i: t.split() for i, t in forms}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        passages = repeated_passages.repeated_passages(spark.createDataFrame(forms, "doc_id long, text string"))
+        assert listed_places(passages, words) == repeated_places(words)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_pieces_and_ids_equal_the_libraries():
     folder = os.environ["TOKENIZER_DIR"]
     ranks = byte_bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
