@@ -22,8 +22,8 @@ PLACEHOLDERS = re.compile(r"test|example|sample|mock|fixture|doc", re.IGNORECASE
 NEIGHBOURHOOD = 40
 #: Words that a secret doesn't consist of: the most frequent ones of the corpus.
 DICTIONARY_WORDS = 20_000
-#: At most so many labelled findings train the forest, chosen by a hash of their text.
-TRAINING_FINDINGS = 20_000
+#: At most so many different findings of each kind train the forest, chosen by a hash of their text.
+TRAINING_FINDINGS = 10_000
 TREES = 20
 MIN_PROBABILITY = 0.5
 
@@ -96,13 +96,20 @@ def with_labels(found: DataFrame) -> DataFrame:
 
 
 def learned(labelled: DataFrame) -> RandomForestClassificationModel | None:
-    """A forest from `labelled(features, value, is_secret)`; None unless there are findings of both kinds."""
-    rows = labelled.where("is_secret is not null").orderBy(F.xxhash64("value", "features"), "value").limit(TRAINING_FINDINGS)
-    rows = rows.select(array_to_vector("features").alias("features"), F.col("is_secret").cast("double").alias("label")).cache()
+    """A forest from `labelled(features, value, is_secret)`; None unless there are findings of both kinds.
+
+    Both kinds weigh the same, however rare one of them is.
+    """
+    different = labelled.where("is_secret is not null").select("features", "value", "is_secret").distinct()
+    of_kind = [different.where(kind).orderBy(F.xxhash64("value", "features"), "value").limit(TRAINING_FINDINGS) for kind in ("is_secret", "not is_secret")]
+    rows = of_kind[0].union(of_kind[1]).select(array_to_vector("features").alias("features"), F.col("is_secret").cast("double").alias("label")).cache()
     try:
-        if rows.select("label").distinct().count() < 2:
+        counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+        if len(counts) < 2:
             return None
-        return RandomForestClassifier(numTrees=TREES, maxDepth=6, seed=1).fit(rows)
+        most = max(counts.values())
+        weight = F.when(F.col("label") == 1, most / counts[1.0]).otherwise(most / counts[0.0])
+        return RandomForestClassifier(numTrees=TREES, maxDepth=6, seed=1, weightCol="weight").fit(rows.withColumn("weight", weight))
     finally:
         rows.unpersist()
 

@@ -279,6 +279,19 @@ def test_secrets_are_found_and_redacted(spark):
     assert all(clean[i] == (re.sub('"[0-9a-f]{40}"', '"[secret]"', t)) for i, t in rows) and clean[90] is None and clean[91] == ""
 
 
+def test_rare_secrets_are_learned_among_many_numbers(spark, monkeypatch):
+    """The credentials and card numbers here are made up for the test."""
+    monkeypatch.setattr(secret_scan, "TRAINING_FINDINGS", 20)
+    chance = random.Random(6)
+    rows = [(i, f'{prose(i, 9)} {"".join(chance.choices("0123456789", k=16))} {prose(i + 1, 9)}') for i in range(2000)]
+    rows += [(5000 + i, f'{prose(i, 9)} api_key = "{"".join(chance.choices("0123456789abcdef", k=40))}" {prose(i + 1, 9)}') for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secret_scan.candidates(docs, secret_scan.dictionary(docs))
+    forest = secret_scan.learned(secret_scan.with_labels(found))
+    assert forest is not None
+    assert {r.doc_id for r in secret_scan.secrets(found, forest).collect()} == {5000, 5001, 5002}
+
+
 def test_empty_tables(none, spark):
     ranks = {bytes([b]): b for b in range(256)}
     model = language_id.learned(none)
