@@ -19,8 +19,6 @@ MAX_REPEATED_PERCENT = 30
 
 #: Counts of the n-gram model are kept in this many buckets, whatever the size of the corpus.
 BUCKETS = 1 << 14
-#: At most so many trusted documents shape the target model; they are chosen by a hash of their id.
-MAX_TRUSTED = 20_000
 #: The raw corpus counts as this many n-grams a bucket in the target model, so that rare buckets say little.
 PRIOR = 20.0
 #: A document below this mean log-likelihood ratio per n-gram reads unlike trusted text.
@@ -91,13 +89,15 @@ def _bucket(hashed: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """log(p in trusted text / p in the raw corpus) for every bucket of hashed n-grams.
 
-    `trusted(doc_id)` names the target documents. The raw counts cover every document. Without trusted
-    text, every ratio is 0.
+    `trusted(doc_id)` names the target documents, which all count. The raw counts cover every document.
+    Without trusted text, every ratio is 0.
     """
-    ids = trusted.select(F.col("doc_id").alias("trusted_id")).distinct().orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(MAX_TRUSTED)
-    marked = grams(docs).join(F.broadcast(ids), F.col("doc_id") == F.col("trusted_id"), "left")
+    ids = trusted.select(F.col("doc_id").alias("trusted_id")).distinct()
+    # Joined before the words are hashed, as texts are smaller to move than their hashes.
+    marked = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
     counts = (
-        marked.select(F.col("trusted_id").isNotNull().alias("target"), F.explode_outer(F.concat("ones", "twos")).alias("gram"))
+        grams(marked.select(F.col("trusted_id").alias("doc_id"), "text"))
+        .select(F.col("doc_id").isNotNull().alias("target"), F.explode_outer(F.concat("ones", "twos")).alias("gram"))
         .groupBy(_bucket(F.col("gram")).alias("bucket"))
         .agg(F.count("gram").alias("raw"), F.count_if("target").alias("target"))
         .where("bucket is not null")

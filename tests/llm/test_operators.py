@@ -76,6 +76,11 @@ def test_quality_ratio_is_lower_for_text_unlike_the_trusted(spark):
     assert min(ratios[i] for i, _ in good) > max(ratios[i] for i, _ in bad)
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(20_500).selectExpr("id as doc_id", "concat('word', id) as text")
+    assert max(map(abs, quality_rules.log_ratios(docs, docs))) < 1e-9
+
+
 def test_simhash_groups(docs, texts):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
