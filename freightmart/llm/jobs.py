@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightmart.llm import byte_bpe, language_id, packing, quality_rules, repeated_passages, secret_scan, simhash, url_filter, weak_quality
+from freightmart.llm import (
+    byte_bpe, language_id, license_scan, packing, phrases, quality_rules, repeated_passages, secret_scan, simhash, url_filter, weak_quality)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +83,13 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in the documents and where they stand; `source` tells where a document comes from."""
     return secret_scan.scanned(_table(spark, folder, "documents"), "source").drop("value")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.phrases(_table(spark, folder, "documents"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences every document names or quotes."""
+    return license_scan.scanned(_table(spark, folder, "documents"))

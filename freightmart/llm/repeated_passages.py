@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightmart.llm.range_hashes import BYTE_BASE, BYTE_VALUE, WORD_BASE, mixed, powers, range_hashes
 from freightmart.llm.storage import written
 from freightmart.llm.text_arrays import text_chunks, word_bounds
 
@@ -26,8 +27,6 @@ KEY_WORDS = 25
 #: Pairs of suffixes whose words are compared together.
 PAIRS_AT_ONCE = 50_000
 
-BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
-WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 SUFFIX = "key long, context binary, doc_id long, word long"
 MATCH = "doc_id long, first_word long, end_word long, source_id long, source_word long"
 
@@ -104,27 +103,6 @@ def _without_words(text: str, first: np.ndarray, count: np.ndarray) -> str:
     return b"".join(raw[at[a] : at[b]] for a, b in turns).decode()
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit integers that spreads every bit (the SplitMix64 finaliser)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-BYTE_VALUE = _mixed(np.arange(1, 257, dtype=np.uint64))
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([np.ones(1, dtype=np.uint64), np.full(n, base, dtype=np.uint64)]))
-
-
-def _range_hashes(values: np.ndarray, base: np.uint64, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of `values[b:e]` for every b, e that doesn't depend on where the range lies (all modulo 2**64)."""
-    inverse = np.uint64(pow(int(base), -1, 1 << 64))
-    total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values * _powers(base, len(values))[:-1])])
-    return _mixed((total[end] - total[begin]) * _powers(inverse, len(values))[begin])
-
-
 def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The least or greatest value of every window of `width`."""
     size = 1
@@ -142,7 +120,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int, key_words: int)
             begin, close, rows = word_bounds(data, starts)
             if len(begin) < min_words:
                 continue
-            words = _range_hashes(BYTE_VALUE[data], BYTE_BASE, begin, close)
+            words = range_hashes(BYTE_VALUE[data], BYTE_BASE, begin, close)
             at = _selected(words, rows, min_words, key_words)
             keys, at = at
             row = np.searchsorted(rows, at, side="right") - 1
@@ -156,7 +134,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int, key_words: int)
 def _selected(words: np.ndarray, rows: np.ndarray, min_words: int, key_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys and indexes of the words that have the least key among the starts inside some passage of `min_words`."""
     starts = np.arange(len(words) - key_words + 1)
-    keys = _range_hashes(words, WORD_BASE, starts, starts + key_words)
+    keys = range_hashes(words, WORD_BASE, starts, starts + key_words)
     width = min_words - key_words + 1
     least = _sliding(np.minimum, keys, width)
     row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
@@ -261,7 +239,7 @@ def _windows(key: np.ndarray, context: np.ndarray) -> Iterator[tuple[np.ndarray,
     Rows whose text ends within the passage are left out.
     """
     half = context.shape[1] // 2
-    after_power, before_power = _powers(WORD_BASE, half), _powers(BYTE_BASE, half)
+    after_power, before_power = powers(WORD_BASE, half), powers(BYTE_BASE, half)
     total = key.view(np.uint64).copy()
     for step in range(half):
         total += context[:, step] * after_power[step + 1]
@@ -273,7 +251,7 @@ def _windows(key: np.ndarray, context: np.ndarray) -> Iterator[tuple[np.ndarray,
         if ahead < half:
             whole &= context[:, half - ahead - 1] > 0
         rows = np.flatnonzero(whole)
-        yield rows, ahead, _mixed(total[rows] + np.uint64(ahead))
+        yield rows, ahead, mixed(total[rows] + np.uint64(ahead))
 
 
 def _earliest(hashes: np.ndarray, age: np.ndarray, rows: np.ndarray) -> np.ndarray:
