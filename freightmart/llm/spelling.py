@@ -28,7 +28,6 @@ TIMES_AS_OFTEN = 5
 
 #: ASCII and Latin-1 letters.
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 #: Different words that a task counts before it hands them on.
 HELD_WORDS = 300_000
 PAIRS = "before long, after long, kind int, id long"
@@ -36,6 +35,11 @@ PAIRS = "before long, after long, kind int, id long"
 LETTER, REPEATED_LETTER, GAP = range(3)
 
 
+def lower_cased(text: str) -> str:
+    """`text` with its ASCII letters in lower case."""
+    return text.encode().lower().decode()
+
+
 def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
     """`(word, n)`: runs of letters in whole texts, ASCII letters in lower case; null texts have none."""
 
@@ -43,7 +47,7 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update(LETTERS.findall((text.as_py() or "").translate(SMALL)))
+                counts.update(LETTERS.findall(lower_cased(text.as_py() or "")))
                 if len(counts) > HELD_WORDS:
                     yield _counted(counts, min_letters)
                     counts.clear()
