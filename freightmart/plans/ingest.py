@@ -246,6 +246,18 @@ def ingest_landing_day(spark: SparkSession, folder: str, day: dt.date = dt.date(
     return ingest_files(spark, day_files, loaded_at, ws, raw)
 
 
+def ingest_file_tree(spark: SparkSession, root: str, loaded_at: dt.datetime) -> DataFrame:
+    """Load all real files of a dated folder tree into new raw tables and report each file's status.
+
+    Every file counts, whatever its name, and the same name under two days is two files.
+    """
+    ws = workspace(spark, "file_tree")
+    files = materialize(landing_src.scan_batch_files(spark, root), ws + "/files")
+    status = ingest_files(spark, files, loaded_at, ws, RawTables(spark, ws + "/warehouse").create())
+    return status.withColumnRenamed("file_id", "path").join(files.select("path", "length"), "path").select(
+        "path", "length", "status", "shipment_batch_ID", "line_rows")
+
+
 def append_daily_folder(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 3),
                         loaded_at: dt.datetime = dt.datetime(2026, 6, 4, 1)) -> DataFrame:
     """Append one load's accepted headers to the load day's folder twice (a

@@ -28,7 +28,13 @@ def workspace(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/freightmart/{job}/{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and the store that holds it, as Spark's own file system classes."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether something has been written at ``path``, in whatever store it names."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    place, store = hadoop_path(spark, path)
+    return store.exists(place)
