@@ -156,8 +156,8 @@ def _section_struct(pairs: Column, index: Column) -> Column:
     )
 
 
-def parse_documents(docs: DataFrame, loaded_at: dt.datetime, remarks_key: str = "Remarks") -> DataFrame:
-    """Parse every document.
+def parse_documents(docs: DataFrame, loaded_at: dt.datetime | Column, remarks_key: str = "Remarks") -> DataFrame:
+    """Parse every document; ``loaded_at`` is one load time for all or a column of ``docs``.
 
     Output, one row per document: file_id, file_name, landing_day,
     modification_time, ``header`` (struct of the ten raw header columns),
@@ -249,16 +249,16 @@ def ingest_status(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_audit(parsed: DataFrame) -> DataFrame:
-    """One row of load counts: files, sections (all), headers, lines and rejects."""
+def audit_columns() -> list[Column]:
+    """Counts of a load over its parsed documents: files, sections (all), headers, lines and rejects."""
     ok = F.col("bad").isNull()
-    return parsed.agg(
+    return [
         F.count(F.lit(1)).alias("files"),
         F.coalesce(F.sum("sections"), F.lit(0)).cast("bigint").alias("sections"),
         F.count_if(ok).alias("headers"),
         F.coalesce(F.sum(F.when(ok, F.col("sections"))), F.lit(0)).cast("bigint").alias("lines"),
         F.count_if(~ok).alias("rejected"),
-    )
+    ]
 
 
 def batches_lost_to_rejects(parsed: DataFrame, raw_headers: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from freightmart.operators import ledger as ledger_ops
@@ -20,12 +20,13 @@ from freightmart.operators import parsing
 from freightmart.session import path_exists, workspace
 from freightmart.sources import landing as landing_src
 from freightmart.sources.warehouse import RawTables, append_daily_parquet, read_daily_parquet, write_by_load_date
-from freightmart.tables import RAW_HEADER_TABLE, RAW_LINE_COLUMNS, RAW_LINE_TABLE, Tables
+from freightmart.tables import RAW_HEADER_TABLE, RAW_LINE_TABLE, Tables
 
 log = logging.getLogger(__name__)
 
 # Load time stamped on headers ingested for a landing day: 01:00 the next day.
 LOAD_HOUR = 1
+AUDIT_COUNTS = ["files", "sections", "headers", "lines", "rejected"]
 
 
 def load_time_for(day: dt.date) -> dt.datetime:
@@ -35,13 +36,23 @@ def load_time_for(day: dt.date) -> dt.datetime:
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame once and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def parsed_documents(landing: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def parsed_documents(landing: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Landed files parsed; without ``loaded_at``, each is stamped for the morning after it landed."""
+    if loaded_at is None:
+        loaded_at = F.to_timestamp_ntz(F.date_add("landing_day", 1)) + F.make_dt_interval(hours=F.lit(LOAD_HOUR))
     return parsing.parse_documents(parsing.batch_documents(landing), loaded_at)
 
 
+def store_parsed(parsed: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write parsed documents to ``path`` and count them while they are written."""
+    counts = Observation()
+    stored = materialize(parsed.observe(counts, *parsing.audit_columns()), path)
+    return stored, {name: counts.get.get(name) or 0 for name in AUDIT_COUNTS}
+
+
 # -- parsing -----------------------------------------------------------------------------------------------
 
 def decode_batch_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,9 +96,10 @@ def batches_lost_to_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 3)) -> DataFrame:
+    """What the load of one day brought, counted while its documents are written."""
     day_files = Tables(spark, folder).landing_files.where(F.col("landing_day") == F.lit(day))
-    audit = parsing.ingest_audit(parsed_documents(day_files, load_time_for(day)))
-    return audit.select(F.lit(day).alias("landing_day"), "*")
+    _, counts = store_parsed(parsed_documents(day_files), workspace(spark, "audit"))
+    return spark.createDataFrame([(day, *counts.values())], "landing_day date, " + ", ".join(f"{c} bigint" for c in AUDIT_COUNTS))
 
 
 # -- landing area and ledger -----------------------------------------------------------------------------
@@ -223,7 +235,7 @@ def ingest_files(spark: SparkSession, files: DataFrame, loaded_at: dt.datetime,
                  raw: RawTables | None = None) -> DataFrame:
     """Parse files, append accepted headers and lines to the raw tables and the
     day's Parquet folders, quarantine rejects, and return per-file status."""
-    parsed = materialize(parsed_documents(files, loaded_at), ws + "/parsed")
+    parsed, counts = store_parsed(parsed_documents(files, loaded_at), ws + "/parsed")
     headers = parsing.parse_headers(parsed, with_file_id=False)
     lines = parsing.parse_package_lines(parsed, with_section=False)
     if raw is not None:
@@ -231,8 +243,7 @@ def ingest_files(spark: SparkSession, files: DataFrame, loaded_at: dt.datetime,
     append_daily_parquet(headers, ws + "/daily/headers", loaded_at.date())
     append_daily_parquet(lines, ws + "/daily/lines", loaded_at.date())
     parsing.quarantine_bad_files(parsed).write.mode("append").parquet(ws + "/quarantine")
-    audit = parsing.ingest_audit(parsed).first()
-    log.info("load %s: %s", loaded_at, audit.asDict() if audit else {})
+    log.info("load %s: %s", loaded_at, counts)
     return parsing.ingest_status(parsed)
 
 
@@ -310,54 +321,3 @@ def cluster_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     lines = raw.lines().agg(*size).select(
         F.lit(RAW_LINE_TABLE).alias("table_name"), F.lit(None).cast("date").alias("load_date"), "row_count", "batches")
     return headers.unionByName(lines)
-
-
-def daily_batch_run(spark: SparkSession, folder: str, first_day: dt.date = dt.date(2026, 6, 1),
-                    last_day: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
-    """Upload and ingest every landing day in order, carrying the ledger.
-
-    Carrying the ledger day by day makes a name new exactly on the first day
-    it arrives (unless the starting ledger holds it), so all days are computed
-    in one pass: each unseen name is taken on its first landing day.  Raw rows
-    and ledger entries are written partitioned by day with dynamic partition
-    overwrite, so rerunning a finished day adds nothing.
-    """
-    t = Tables(spark, folder)
-    ws = workspace(spark, "daily_run")
-    seen = ledger_ops.seen_names(t.upload_ledger, first_day)
-    days = t.landing_files.where(
-        (F.col("landing_day") >= F.lit(first_day)) & (F.col("landing_day") <= F.lit(last_day)) & (F.col("file_name") != "")
-    )
-    unseen = days.join(seen, "file_name", "left_anti")
-    first = unseen.groupBy("file_name").agg(F.min("landing_day").alias("landing_day"))
-    new = ledger_ops.latest_per_name(unseen.join(first, ["file_name", "landing_day"], "left_semi"))
-    docs = parsing.batch_documents(new)
-    parsed = parsing.parse_documents(docs, dt.datetime(2000, 1, 1)).withColumn(
-        "header", F.col("header").withField(
-            "creation_data", F.to_timestamp_ntz(F.date_add("landing_day", 1)) + F.expr(f"INTERVAL {LOAD_HOUR} HOURS")))
-    parsed = materialize(parsed, ws + "/parsed")
-    headers = parsing.parse_headers(parsed, with_file_id=False)
-    lines = parsing.accepted(parsed).select("landing_day", F.col("header.shipment_batch_ID").alias("shipment_batch_ID"),
-                                            F.explode("lines").alias("l")).select(
-        F.col("landing_day").alias("load_day"), "shipment_batch_ID", *[F.col("l." + c).alias(c) for c in RAW_LINE_COLUMNS[1:]])
-    (headers.withColumn("load_date", F.to_date("creation_data")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(ws + "/raw/dim_batch_shipment"))
-    (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day")
-     .parquet(ws + "/raw/fact_batch_shipment"))
-    parsing.quarantine_bad_files(parsed).write.mode("overwrite").parquet(ws + "/quarantine")
-    # The ledger is updated only after the raw write above has finished.
-    (parsed.select("file_name", F.col("landing_day").alias("added_on")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("added_on").parquet(ws + "/ledger"))
-    every_day = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("landing_day"))
-    arrivals = every_day.join(days.groupBy("landing_day").agg(F.count(F.lit(1)).alias("arrivals")), "landing_day", "left")
-    ok = F.col("bad").isNull()
-    outcome = parsed.groupBy("landing_day").agg(
-        F.count(F.lit(1)).alias("new_files"),
-        F.count_if(ok).alias("accepted"),
-        F.count_if(~ok).alias("rejected"),
-        F.coalesce(F.sum(F.when(ok, F.col("sections"))), F.lit(0)).cast("bigint").alias("line_rows"),
-    )
-    return arrivals.join(outcome, "landing_day", "left").select(
-        "landing_day",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["arrivals", "new_files", "accepted", "rejected", "line_rows"]],
-    )

@@ -32,6 +32,7 @@ def sizes(spark, root):
 def test_a_load_is_seen_once_and_only_when_finished(spark):
     landing = landed(spark, ("a.txt", DAY, "B1", 1), ("b.txt", NEXT_DAY, "B2", 2), ("bad.txt", NEXT_DAY, "B3", "7.5"),
                      ("a.txt", NEXT_DAY, "B1", 9))
+    landing = parsed_documents(landing)
     root = workspace(spark, "test_lasting")
     assert sizes(spark, root) == (0, 0, [])
     LastingWarehouse(spark, root).load_day(landing, DAY)
