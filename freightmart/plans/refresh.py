@@ -4,6 +4,7 @@ day's load into the marts incrementally."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from freightmart.functions.text import clean_label_sql, count_pipe_items, title_case_sql
 from freightmart.operators import marts, parsing, quality
 from freightmart.plans.checks import LAYERS, layer_checks
+from freightmart.plans.day_loads import LastingWarehouse, load_days
 from freightmart.plans.ingest import load_time_for, materialize, parsed_documents
 from freightmart.plans.star import Warehouse
-from freightmart.session import workspace
+from freightmart.session import path_exists, workspace
 from freightmart.sources.warehouse import create_namespace, layer_namespace, publish_table, publish_view
-from freightmart.tables import RAW_HEADER_TABLE, RAW_LINE_TABLE, Tables
+from freightmart.tables import RAW_HEADER_SCHEMA, RAW_HEADER_TABLE, RAW_LINE_SCHEMA, RAW_LINE_TABLE, Tables
 
 # Namespaces configured for each layer (trimmed when used).
 LAYER_NAMESPACES = {"raw": "raw_shipment", "staging": "staging_shipment", "intermediate": "intermediate_shipment",
@@ -56,18 +58,40 @@ FROM (
 
 
 class LayerPublisher:
-    """Publishes the layers of the warehouse into catalog namespaces."""
+    """Publishes the layers of the warehouse into catalog namespaces, over raw tables that it is given first."""
 
-    def __init__(self, spark: SparkSession, folder: str, location: str, namespaces: dict | None = None):
+    def __init__(self, spark: SparkSession, location: str, namespaces: dict | None = None):
         self.spark = spark
         self.location = location
         self.ns = {k: layer_namespace(v) for k, v in (namespaces or LAYER_NAMESPACES).items()}
-        t = Tables(spark, folder)
         create_namespace(spark, self.ns["raw"], location)
+
+    @classmethod
+    def over_folder(cls, spark: SparkSession, folder: str, location: str) -> "LayerPublisher":
+        """Over the raw tables that lie in ``folder`` as Parquet."""
+        pub = cls(spark, location)
         for table, source in [(RAW_HEADER_TABLE, "raw_headers"), (RAW_LINE_TABLE, "raw_lines")]:
-            spark.sql(f"DROP TABLE IF EXISTS `{self.ns['raw']}`.`{table}`")
-            spark.catalog.createTable(f"{self.ns['raw']}.{table}", path=f"{t.folder}/{source}.parquet",
-                                      source="parquet")
+            spark.sql(f"DROP TABLE IF EXISTS {pub.raw_table(table)}")
+            spark.catalog.createTable(f"{pub.ns['raw']}.{table}", path=f"{folder}/{source}.parquet", source="parquet")
+        return pub
+
+    @classmethod
+    def over_warehouse(cls, warehouse: LastingWarehouse, location: str) -> "LayerPublisher":
+        """Over the finished loads of ``warehouse``, each a partition of the raw tables; no row is copied."""
+        spark, pub = warehouse.spark, cls(warehouse.spark, location)
+        for table, schema in [(RAW_HEADER_TABLE, RAW_HEADER_SCHEMA), (RAW_LINE_TABLE, RAW_LINE_SCHEMA)]:
+            path = f"{warehouse.root}/{table}"
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+            spark.sql(f"DROP TABLE IF EXISTS {pub.raw_table(table)}")
+            spark.sql(f"CREATE TABLE {pub.raw_table(table)} ({columns}, load_id string) USING parquet PARTITIONED BY (load_id) LOCATION '{path}'")
+            loads = [load for load in warehouse.finished_loads() if path_exists(spark, f"{path}/load_id={load}")]
+            if loads:
+                partitions = " ".join(f"PARTITION (load_id = '{load}') LOCATION '{path}/load_id={load}'" for load in loads)
+                spark.sql(f"ALTER TABLE {pub.raw_table(table)} ADD {partitions}")
+        return pub
+
+    def raw_table(self, name: str) -> str:
+        return f"`{self.ns['raw']}`.`{name}`"
 
     def model(self, name: str) -> DataFrame:
         layer = next(l for l, models in LAYERS.items() if name in models)
@@ -101,7 +125,7 @@ class LayerPublisher:
 def publish_layer_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Publish staging and intermediate models as views and marts as rebuilt
     tables, and count each object's rows."""
-    pub = LayerPublisher(spark, folder, workspace(spark, "publish"))
+    pub = LayerPublisher.over_folder(spark, folder, workspace(spark, "publish"))
     rows = []
     for layer in ["staging", "intermediate", "marts"]:
         for ns, name, kind in pub.publish(layer):
@@ -109,9 +133,10 @@ def publish_layer_objects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "namespace string, name string, kind string, row_count bigint")
 
 
-def run_gated_layers(spark: SparkSession, folder: str, location: str) -> DataFrame:
-    """Publish each layer, check it, and skip later layers once one fails."""
-    pub = LayerPublisher(spark, folder, location)
+def run_gated_layers(pub: LayerPublisher) -> list[tuple]:
+    """Publish each layer, check it, and skip later layers once one fails.
+
+    One (layer, model, check_type, column, failures, status) a check; failures are None where it was skipped."""
     rows, failed = [], False
     for layer in ["staging", "intermediate", "marts"]:
         checks = layer_checks(layer)
@@ -120,28 +145,54 @@ def run_gated_layers(spark: SparkSession, folder: str, location: str) -> DataFra
             continue
         pub.publish(layer)
         models = {m: pub.model(m) for l in LAYERS for m in LAYERS[l] if l == layer or m in _parents(checks)}
-        results = quality.count_failures(models, checks)
-        for c, df in results:
-            n = df.first()["failures"]
-            rows.append((layer, c.model, c.check_type, c.column, n, "pass" if n == 0 else "fail"))
-        failed = any(r[0] == layer and r[5] == "fail" for r in rows)
-    return spark.createDataFrame(
-        rows, "layer string, model string, check_type string, column_name string, failures bigint, status string")
+        failures = quality.count_failures(models, checks)
+        rows += [(layer, c.model, c.check_type, c.column, n, "fail" if n else "pass") for c, n in failures.items()]
+        failed = any(failures.values())
+    return rows
 
 
 def _parents(checks) -> set:
     return {c.parent for c in checks if c.parent}
 
 
+def _gate_report(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(
+        rows, "layer string, model string, check_type string, column_name string, failures bigint, status string")
+
+
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return run_gated_layers(spark, folder, workspace(spark, "gate"))
+    return _gate_report(spark, run_gated_layers(LayerPublisher.over_folder(spark, folder, workspace(spark, "gate"))))
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild staging views, the intermediate view and the marts from the raw
     tables, running each layer's checks and stopping at a failing layer.
     Returns the per-check report of the run."""
-    return run_gated_layers(spark, folder, workspace(spark, "refresh"))
+    return _gate_report(spark, run_gated_layers(LayerPublisher.over_folder(spark, folder, workspace(spark, "refresh"))))
+
+
+def build_warehouse_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill an empty warehouse from all landed files, day by day, then publish and check every layer over it.
+
+    One row per object with its rows and its failing checks; both are NULL in layers that a failure kept from being built."""
+    landing = Tables(spark, folder).landing_files
+    days = [row["landing_day"] for row in landing.select("landing_day").distinct().orderBy("landing_day").collect()]
+    warehouse = LastingWarehouse(spark, workspace(spark, "whole_warehouse"))
+    if days:
+        load_days(warehouse, landing, days)
+    return warehouse_objects(LayerPublisher.over_warehouse(warehouse, workspace(spark, "layers")))
+
+
+def warehouse_objects(pub: LayerPublisher) -> DataFrame:
+    """Publish and check the layers over the raw tables of ``pub``, and describe every object."""
+    checked = run_gated_layers(pub)
+    built = {model for _, model, _, _, _, status in checked if status != "skipped"}
+    failing = Counter(model for _, model, _, _, _, status in checked if status == "fail")
+    rows = [(pub.ns["raw"], table, "table", pub.spark.table(pub.raw_table(table)).count(), 0) for table in (RAW_HEADER_TABLE, RAW_LINE_TABLE)]
+    for layer, models in LAYERS.items():
+        kind = "table" if layer == "marts" else "view"
+        rows += [(pub.ns[layer], m, kind, *((pub.model(m).count(), failing[m]) if m in built else (None, None))) for m in models]
+    return pub.spark.createDataFrame(rows, "namespace string, name string, kind string, row_count bigint, failed_checks bigint")
 
 
 def incremental_mart_refresh(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 5)) -> DataFrame:
