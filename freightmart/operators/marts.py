@@ -11,6 +11,8 @@ the large side and one batch may hold a large share of them, so:
 * lines are the *left* side of an inner equi-join, so adaptive execution can
   split a skewed batch's line partition (a left outer join with lines on the
   right could not be split);
+* the few batches that would yield most of the rows are divided, see
+  :func:`_pair_with_lines`;
 * headers without lines are added back with a left-anti join against the
   distinct batch IDs of the lines, an aggregate whose partial step collapses
   a hot batch on the map side.
@@ -22,7 +24,7 @@ instead of being looked up by a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.functions.keys import surrogate_key
@@ -34,6 +36,10 @@ FACT_COLUMNS = [
     "completion_date", "completion_time", "remarks", "total_weight_kg", "load_percentage_bp",
     "package_count", "number_destination_hubs",
 ]
+#: Batches that yield more fact rows than this are divided, into so many parts at most and so many batches at most.
+PAIRS_PER_TASK = 500_000
+MOST_PARTS = 10_000
+MOST_DIVIDED_BATCHES = 100
 LINE_MEASURES = ["package_class", "total_weight_kg", "load_percentage_bp", "package_count", "number_destination_hubs"]
 HEADER_FACT_COLUMNS = ["shipment_batch_ID", "dispatch_date", "dispatch_time", "completion_date", "completion_time", "remarks"]
 DETAIL_COLUMNS = ["origin_facility", "shipment_category", "handling_class"]
@@ -89,11 +95,36 @@ def dim_destination_hubs(hubs: DataFrame) -> DataFrame:
     )
 
 
+def _divided_batches(header_side: DataFrame, lines: DataFrame) -> dict[str, int]:
+    """The batches with very many pairs of headers and lines, and how many parts each is divided into.
+
+    Only the largest are listed; the result of the join doesn't depend on it."""
+    sizes = [df.groupBy("shipment_batch_ID").agg(F.count(F.lit(1)).alias(name)) for df, name in ((header_side, "h"), (lines, "l"))]
+    parts = F.least(F.ceil(F.col("h") / PAIRS_PER_TASK * F.col("l")), F.lit(MOST_PARTS)).cast("int").alias("parts")
+    largest = sizes[0].join(sizes[1], "shipment_batch_ID").select("shipment_batch_ID", parts).where("parts > 1")
+    return {row["shipment_batch_ID"]: row["parts"] for row in largest.orderBy(F.desc("parts"), "shipment_batch_ID").limit(MOST_DIVIDED_BATCHES).collect()}
+
+
 def _pair_with_lines(header_side: DataFrame, stg_lines: DataFrame) -> DataFrame:
     """Every header-side row with each staged line of its batch, or once with
-    NULL line columns when the batch has no line."""
+    NULL line columns when the batch has no line.
+
+    A batch with h headers and l lines yields h x l rows from few input rows, which adaptive execution can't foresee.
+    The lines of such a batch are dealt to several tasks, and its headers are repeated for each of them."""
     lines = stg_lines.select("shipment_batch_ID", *LINE_MEASURES)
-    matched = lines.join(header_side, "shipment_batch_ID", "inner")
+    batch = F.col("shipment_batch_ID")
+    divided = _divided_batches(header_side, lines)
+    if divided:
+        parts = F.try_element_at(F.create_map(*[F.lit(x) for pair in divided.items() for x in pair]), batch)
+        dealt = lines.where(batch.isin(list(divided))).withColumn("part", F.pmod(F.xxhash64(*LINE_MEASURES), parts).cast("int"))
+        repeated = header_side.where(batch.isin(list(divided))).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        # A given number of partitions is kept, however small they are before the join. Either side may be broadcast.
+        tasks = min(sum(divided.values()), MOST_PARTS)
+        sides = [side.repartition(tasks, "shipment_batch_ID", "part") for side in (dealt, repeated)]
+        large = sides[0].join(sides[1], ["shipment_batch_ID", "part"]).drop("part")
+        matched = lines.where(~batch.isin(list(divided))).join(header_side, "shipment_batch_ID").unionByName(large)
+    else:
+        matched = lines.join(header_side, "shipment_batch_ID")
     line_ids = stg_lines.select("shipment_batch_ID").distinct()
     unmatched = header_side.join(line_ids, "shipment_batch_ID", "left_anti")
     for c, t in [("package_class", "string"), ("total_weight_kg", "double"), ("load_percentage_bp", "bigint"),
@@ -125,6 +156,23 @@ def fact_shipments(stg_headers: DataFrame, stg_lines: DataFrame, details: DataFr
     return _fact_rows(stg_headers, stg_lines, details).select(FACT_COLUMNS)
 
 
+def fact_sizes(header_side: DataFrame, stg_lines: DataFrame, header_faults: dict[str, Column] | None = None,
+               line_faults: dict[str, Column] | None = None, fault_without_line: bool = False) -> DataFrame:
+    """Per batch, its number of fact ``rows`` and how many have each fault (``fault_<name>``), without building the fact.
+
+    A fault is a condition on one side's columns. Every header-side row meets every line of its batch, or one line of
+    NULLs if there is none, which has the line faults if ``fault_without_line``."""
+    header_faults, line_faults = ({f"fault_{name}": fault for name, fault in (faults or {}).items()} for faults in (header_faults, line_faults))
+    def counted(df: DataFrame, rows: str, faults: dict[str, Column]) -> DataFrame:
+        return df.groupBy("shipment_batch_ID").agg(
+            F.count(F.lit(1)).alias(rows), *[F.count_if(fault).alias(name) for name, fault in faults.items()])
+    both = counted(header_side, "headers", header_faults).join(counted(stg_lines, "lines", line_faults), "shipment_batch_ID", "left")
+    met = F.coalesce("lines", F.lit(1))
+    return both.select(
+        "shipment_batch_ID", "headers", (F.col("headers") * met).alias("rows"), *[(F.col(name) * met).alias(name) for name in header_faults],
+        *[(F.col("headers") * F.coalesce(name, F.lit(int(fault_without_line)))).alias(name) for name in line_faults])
+
+
 def add_fact_datetimes(df: DataFrame) -> DataFrame:
     """dispatch_datetime and completion_datetime: date at its time of day, a
     NULL time counting as midnight."""

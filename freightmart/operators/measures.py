@@ -259,8 +259,10 @@ def monthly_kpi_trend(star: DataFrame | None, calendar: DataFrame, rolled: DataF
 
 
 def distinct_estimate(values: Column) -> Column:
-    """Number of distinct values from a sketch: exact for small groups, within about 1% for large ones."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(values, 14))
+    """Number of distinct texts from a sketch: exact for small groups, within about 1% for large ones.
+
+    The sketch leaves out empty strings, so every text gets a mark."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), values), 14))
 
 
 def approx_same_day_rate(star: DataFrame, by: list[str]) -> DataFrame:

@@ -16,8 +16,8 @@ from freightmart.plans.day_loads import LastingWarehouse, load_days
 from freightmart.plans.ingest import load_time_for, materialize, parsed_documents
 from freightmart.plans.star import Warehouse
 from freightmart.session import path_exists, workspace
-from freightmart.sources.warehouse import create_namespace, layer_namespace, publish_table, publish_view
-from freightmart.tables import RAW_HEADER_SCHEMA, RAW_HEADER_TABLE, RAW_LINE_SCHEMA, RAW_LINE_TABLE, Tables
+from freightmart.sources.warehouse import BucketedTable, create_namespace, layer_namespace, publish_table, publish_view
+from freightmart.tables import HEADER_BUSINESS_COLUMNS, RAW_HEADER_SCHEMA, RAW_HEADER_TABLE, RAW_LINE_SCHEMA, RAW_LINE_TABLE, Tables
 
 # Namespaces configured for each layer (trimmed when used).
 LAYER_NAMESPACES = {"raw": "raw_shipment", "staging": "staging_shipment", "intermediate": "intermediate_shipment",
@@ -195,37 +195,52 @@ def warehouse_objects(pub: LayerPublisher) -> DataFrame:
     return pub.spark.createDataFrame(rows, "namespace string, name string, kind string, row_count bigint, failed_checks bigint")
 
 
+class MartUpdater:
+    """The details dimension and the fact, kept in buckets of the batch ID and updated in place."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.details, self.fact = (BucketedTable(spark, f"{root}/{name}", "shipment_batch_ID") for name in ("dim_shipment_details", "fact_shipments"))
+
+    def _models(self, raw_headers: DataFrame, raw_lines: DataFrame) -> list[tuple[BucketedTable, DataFrame]]:
+        w = Warehouse(raw_headers, raw_lines)
+        return [(self.details, w.details), (self.fact, w.fact)]
+
+    def build(self, raw_headers: DataFrame, raw_lines: DataFrame) -> None:
+        for table, rows in self._models(raw_headers, raw_lines):
+            table.replace(rows)
+
+    def update(self, raw_headers: DataFrame, raw_lines: DataFrame, batches: DataFrame) -> None:
+        """Rebuild ``batches(shipment_batch_ID)`` from all their raw rows; only buckets that hold one of them are written.
+
+        A batch's rows depend on no other batch, so the result equals a full rebuild."""
+        raw = [df.join(batches, "shipment_batch_ID", "left_semi") for df in (raw_headers, raw_lines)]
+        for table, rows in self._models(*raw):
+            buckets = table.buckets_of(batches)
+            others = table.read(buckets).join(batches, "shipment_batch_ID", "left_anti")
+            table.replace(others.unionByName(rows), buckets)
+
+
+def changed_batches(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Batches to which ``new`` brings a row that ``stored`` lacks; rows loaded again change nothing."""
+    known = stored.select(new.columns).join(new.select("shipment_batch_ID").distinct(), "shipment_batch_ID", "left_semi")
+    return new.subtract(known.select(new.columns)).select("shipment_batch_ID").distinct()
+
+
 def incremental_mart_refresh(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 5)) -> DataFrame:
-    """Merge one day's load into the fact, recomputing only the batches the
-    load touches; the result equals a full rebuild over the enlarged raw rows.
+    """Merge one day's load into marts built earlier, recomputing only the batches that it changes.
 
-    A batch's fact rows depend only on that batch's headers and lines (the
-    details key is the batch ID, the class key the class text), so replacing
-    the touched batches' rows is exact."""
+    The raw tables stay where they are: the day's rows are appended to them as files of their own."""
     t = Tables(spark, folder)
     ws = workspace(spark, "incremental")
-    current = materialize(Warehouse(t.raw_headers, t.raw_lines).fact, ws + "/fact_v1")
-    parsed = materialize(parsed_documents(t.landing_files.where(F.col("landing_day") == F.lit(day)),
-                                          load_time_for(day)), ws + "/parsed")
-    new_h = parsing.parse_headers(parsed, with_file_id=False)
-    new_l = parsing.parse_package_lines(parsed, with_section=False)
-    raw_h = t.raw_headers.unionByName(new_h)
-    raw_l = t.raw_lines.unionByName(new_l)
-    raw_h.write.parquet(ws + "/raw/dim_batch_shipment")
-    raw_l.write.parquet(ws + "/raw/fact_batch_shipment")
-    raw_h = spark.read.parquet(ws + "/raw/dim_batch_shipment")
-    raw_l = spark.read.parquet(ws + "/raw/fact_batch_shipment")
-    touched = new_h.select("shipment_batch_ID").unionByName(new_l.select("shipment_batch_ID")).distinct()
-    touched = materialize(touched, ws + "/touched")
-    w = Warehouse(raw_h.join(touched, "shipment_batch_ID", "left_semi"),
-                  raw_l.join(touched, "shipment_batch_ID", "left_semi"))
-    # Dimensions: replace the touched batches' details rows, add unseen classes.
-    old = Warehouse(t.raw_headers, t.raw_lines)
-    details = old.details.join(touched, "shipment_batch_ID", "left_anti").unionByName(w.details)
-    details.write.parquet(ws + "/dim_shipment_details")
-    classes = old.package_classes.unionByName(
-        w.package_classes.join(old.package_classes.select("package_class"), "package_class", "left_anti"))
-    classes.write.parquet(ws + "/dim_package_class")
-    fact = current.join(touched, "shipment_batch_ID", "left_anti").unionByName(w.fact)
-    fact.write.parquet(ws + "/fact_v2")
-    return spark.read.parquet(ws + "/fact_v2").select(marts.FACT_COLUMNS)
+    marts_now = MartUpdater(spark, ws)
+    marts_now.build(t.raw_headers, t.raw_lines)
+    old_classes = materialize(Warehouse(t.raw_headers, t.raw_lines).package_classes, ws + "/dim_package_class/version=1")
+    parsed = materialize(parsed_documents(t.landing_files.where(F.col("landing_day") == F.lit(day)), load_time_for(day)), ws + "/parsed")
+    headers = materialize(parsing.parse_headers(parsed, with_file_id=False), ws + "/appended_headers")
+    lines = materialize(parsing.parse_package_lines(parsed, with_section=False), ws + "/appended_lines")
+    changed = changed_batches(t.raw_headers, headers.select(HEADER_BUSINESS_COLUMNS)).union(changed_batches(t.raw_lines, lines))
+    changed = materialize(changed.distinct(), ws + "/changed_batches")
+    marts_now.update(t.raw_headers.unionByName(headers), t.raw_lines.unionByName(lines), changed)
+    classes = old_classes.union(Warehouse(headers, lines).package_classes).distinct()
+    classes.write.parquet(ws + "/dim_package_class/version=2")
+    return marts_now.fact.read()

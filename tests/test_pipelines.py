@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freightmart.operators import ledger as ledger_ops
 from freightmart.operators import parsing
-from freightmart.plans import exports, ingest, refresh
+from freightmart.plans import day_loads, exports, ingest, refresh
 from freightmart.plans.star import Warehouse
 from freightmart.streaming import jobs as streaming_jobs
 from freightmart.tables import Tables
@@ -45,7 +45,7 @@ def test_incremental_refresh_equals_rebuild(spark, small_dir):
 
 
 def test_daily_run_takes_each_name_once(spark, small_dir):
-    out = ingest.daily_batch_run(spark, small_dir).collect()
+    out = day_loads.daily_batch_run(spark, small_dir).collect()
     t = Tables(spark, small_dir)
     seen = ledger_ops.seen_names(t.upload_ledger, dt.date(2026, 6, 1))
     unseen = t.landing_files.where(F.col("file_name") != "").join(seen, "file_name", "left_anti")

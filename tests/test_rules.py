@@ -50,3 +50,8 @@ def test_decimal_needs_digits_first(spark):
 
 def test_path_exists(spark, tmp_path):
     assert path_exists(spark, str(tmp_path)) and not path_exists(spark, str(tmp_path / "none"))
+
+
+def test_distinct_estimate_counts_the_empty_string(spark):
+    batches = spark.createDataFrame([("",), ("",), ("A",), ("#",), (None,)], "batch string")
+    assert batches.agg(measures.distinct_estimate(F.col("batch"))).first()[0] == 3
