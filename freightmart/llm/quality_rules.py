@@ -93,8 +93,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     Without trusted text, every ratio is 0.
     """
     ids = trusted.select(F.col("doc_id").alias("trusted_id")).distinct()
-    # Joined before the words are hashed, as texts are smaller to move than their hashes.
-    marked = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
+    # Joined before the words are hashed, as texts are smaller to move than their hashes. Trusted ids grow with the
+    # corpus, so they are merged at every size and never broadcast.
+    marked = docs.select("doc_id", "text").join(ids.hint("merge"), F.col("doc_id") == F.col("trusted_id"), "left")
     counts = (
         grams(marked.select(F.col("trusted_id").alias("doc_id"), "text"))
         .select(F.col("doc_id").isNotNull().alias("target"), F.explode_outer(F.concat("ones", "twos")).alias("gram"))
