@@ -258,11 +258,37 @@ def monthly_kpi_trend(star: DataFrame | None, calendar: DataFrame, rolled: DataF
     )
 
 
+#: 2**14 registers: estimates are within about 1%.
+SKETCH_BITS = 14
+
+
 def distinct_estimate(values: Column) -> Column:
-    """Number of distinct texts from a sketch: exact for small groups, within about 1% for large ones.
+    """Number of distinct texts from a sketch: exact for small groups, within about 1% for large ones."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_marked(values), SKETCH_BITS))
+
+
+def _marked(values: Column) -> Column:
+    """Texts with a mark in front, as sketches leave out empty strings."""
+    return F.concat(F.lit("#"), values)
+
+
+def daily_batch_sketches(headers: DataFrame) -> DataFrame:
+    """One mergeable summary of the loaded batches per facility and load day: (origin_facility, load_day, batches).
+
+    ``headers`` has origin_facility, creation_data and shipment_batch_ID. A row loaded again changes no summary."""
+    return headers.groupBy("origin_facility", F.to_date("creation_data").alias("load_day")).agg(
+        F.hll_sketch_agg(_marked(F.col("shipment_batch_ID")), SKETCH_BITS).alias("batches"))
+
+
+def rolling_batches(sketches: DataFrame, periods: list[int]) -> DataFrame:
+    """Estimated distinct batches of the last ``periods`` days up to each load day, from the daily summaries alone.
 
-    The sketch leaves out empty strings, so every text gets a mark."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), values), 14))
+    A window holds one summary a day, however many rows were loaded."""
+    day = F.datediff("load_day", F.lit("1970-01-01"))
+    def within(days: int) -> Column:
+        last_days = Window.partitionBy("origin_facility").orderBy(day).rangeBetween(1 - days, 0)
+        return F.hll_sketch_estimate(F.hll_union_agg("batches").over(last_days)).cast("double").alias(f"batches_{days}d")
+    return sketches.select("origin_facility", "load_day", *[within(days) for days in periods])
 
 
 def approx_same_day_rate(star: DataFrame, by: list[str]) -> DataFrame:

@@ -39,11 +39,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def parsed_documents(landing: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+def parsed_documents(landing: DataFrame, loaded_at: dt.datetime | None = None, encoding: str = parsing.LATIN_1) -> DataFrame:
     """Landed files parsed; without ``loaded_at``, each is stamped for the morning after it landed."""
     if loaded_at is None:
         loaded_at = F.to_timestamp_ntz(F.date_add("landing_day", 1)) + F.make_dt_interval(hours=F.lit(LOAD_HOUR))
-    return parsing.parse_documents(parsing.batch_documents(landing), loaded_at)
+    return parsing.parse_documents(parsing.batch_documents(landing, encoding), loaded_at)
 
 
 def store_parsed(parsed: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
@@ -232,10 +232,10 @@ def land_documents(spark: SparkSession, folder: str, before: dt.date = dt.date(2
 # -- loads into the raw tables ----------------------------------------------------------------------------
 
 def ingest_files(spark: SparkSession, files: DataFrame, loaded_at: dt.datetime, ws: str,
-                 raw: RawTables | None = None) -> DataFrame:
+                 raw: RawTables | None = None, encoding: str = parsing.LATIN_1) -> DataFrame:
     """Parse files, append accepted headers and lines to the raw tables and the
     day's Parquet folders, quarantine rejects, and return per-file status."""
-    parsed, counts = store_parsed(parsed_documents(files, loaded_at), ws + "/parsed")
+    parsed, counts = store_parsed(parsed_documents(files, loaded_at, encoding), ws + "/parsed")
     headers = parsing.parse_headers(parsed, with_file_id=False)
     lines = parsing.parse_package_lines(parsed, with_section=False)
     if raw is not None:
@@ -257,16 +257,16 @@ def ingest_landing_day(spark: SparkSession, folder: str, day: dt.date = dt.date(
     return ingest_files(spark, day_files, loaded_at, ws, raw)
 
 
-def ingest_file_tree(spark: SparkSession, root: str, loaded_at: dt.datetime) -> DataFrame:
+def ingest_file_tree(spark: SparkSession, root: str, loaded_at: dt.datetime, encoding: str = parsing.LATIN_1) -> DataFrame:
     """Load all real files of a dated folder tree into new raw tables and report each file's status.
 
     Every file counts, whatever its name, and the same name under two days is two files.
     """
     ws = workspace(spark, "file_tree")
     files = materialize(landing_src.scan_batch_files(spark, root), ws + "/files")
-    status = ingest_files(spark, files, loaded_at, ws, RawTables(spark, ws + "/warehouse").create())
-    return status.withColumnRenamed("file_id", "path").join(files.select("path", "length"), "path").select(
-        "path", "length", "status", "shipment_batch_ID", "line_rows")
+    status = ingest_files(spark, files, loaded_at, ws, RawTables(spark, ws + "/warehouse").create(), encoding)
+    return status.withColumnRenamed("file_id", "path").join(files.select("path", "landing_day", "length"), "path").select(
+        "path", "landing_day", "length", "status", "shipment_batch_ID", "line_rows")
 
 
 def append_daily_folder(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 3),

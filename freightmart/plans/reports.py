@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightmart.functions.text import clean_label
 from freightmart.operators import marts, measures
 from freightmart.plans.star import Warehouse
+from freightmart.session import workspace
+from freightmart.tables import Tables
 
 
 def facility_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +106,12 @@ def calendar_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse.from_folder(spark, folder)
     by_day = w.header_side.withColumn("dispatch_day", F.to_date("dispatch_date"))
     return measures.calendar_drilldown(w.calendar, w.rollup(["dispatch_day"], by_day))
+
+
+def rolling_loaded_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches loaded per facility in the last 7, 30 and 365 days, from daily summaries that are stored once."""
+    headers = Tables(spark, folder).raw_headers.select(
+        clean_label("origin_facility_ID").alias("origin_facility"), "creation_data", "shipment_batch_ID")
+    path = workspace(spark, "batch_summaries")
+    measures.daily_batch_sketches(headers).write.parquet(path)
+    return measures.rolling_batches(spark.read.parquet(path), [7, 30, 365])
