@@ -21,7 +21,7 @@ def small(text):
 
 
 def mined(texts, min_count, top):
-    """The contract of `phrases.phrases`, word by word."""
+    """What `phrases.phrases` should return, counted word by word."""
     found, total = collections.Counter(), collections.Counter()
     for lang, text in texts:
         for piece in re.split("[.,;:!?\n-\r]", small(text)):
