@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightmart.functions.numbers import is_bad_decimal, is_bad_int32, read_count, read_weight_kg
@@ -275,9 +275,7 @@ def batches_lost_to_rejects(parsed: DataFrame, raw_headers: DataFrame) -> DataFr
 
 def reject_reasons_by_day(parsed: DataFrame) -> DataFrame:
     """Rejected documents per landing day and first bad key, with the day's
-    document count."""
-    per_day = parsed.groupBy("landing_day").agg(F.count(F.lit(1)).alias("documents"))
-    reasons = rejected(parsed).groupBy("landing_day", F.col("bad.bad_key").alias("bad_key")).agg(
-        F.count(F.lit(1)).alias("rejected_files")
-    )
-    return reasons.join(per_day, "landing_day").select("landing_day", "bad_key", "rejected_files", "documents")
+    document count.  Documents are grouped once, accepted ones under no key."""
+    counts = parsed.groupBy("landing_day", F.col("bad.bad_key").alias("bad_key")).agg(F.count(F.lit(1)).alias("rejected_files"))
+    documents = F.sum("rejected_files").over(Window.partitionBy("landing_day"))
+    return counts.withColumn("documents", documents).where("bad_key is not null")

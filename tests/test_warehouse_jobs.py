@@ -3,7 +3,7 @@
 import datetime as dt
 
 from freightmart.operators import marts, measures, parsing, staging
-from freightmart.plans import models
+from freightmart.plans import ingest, models
 from freightmart.plans.day_loads import DayLoad, LastingWarehouse
 from freightmart.plans.ingest import parsed_documents
 from freightmart.session import workspace
@@ -109,3 +109,13 @@ def test_dispatch_bounds_reach_the_scan(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(dispatch_date,2025-06-01" in plan
     assert "LessThan(dispatch_date,2025-09-01" in plan
+
+
+def test_rejects_by_day_and_the_audit_of_a_load(spark):
+    landing = landed(spark, ("1", DAY, "A", 1), ("2", DAY, "B", "x"), ("3", DAY, "C", "7.5"), ("4", NEXT_DAY, "D", 1), ("", DAY, "", 1))
+    parsed = parsed_documents(landing)
+    assert [tuple(r) for r in parsing.reject_reasons_by_day(parsed).collect()] == [(DAY, "package_count", 2, 3)]
+    folder = workspace(spark, "test_audit")
+    landing.write.parquet(f"{folder}/landing_files.parquet")
+    assert [tuple(r) for r in ingest.ingest_audit(spark, folder, DAY).collect()] == [(DAY, 3, 3, 1, 1, 2)]
+    assert [tuple(r) for r in ingest.ingest_audit(spark, folder, dt.date(2020, 1, 1)).collect()] == [(dt.date(2020, 1, 1), 0, 0, 0, 0, 0)]
