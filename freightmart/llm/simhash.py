@@ -83,7 +83,8 @@ def _links(nodes: DataFrame, max_bits: int) -> DataFrame:
                            F.lit(0).alias("low"))
     found = []
     for width in (32, 16, 8):
-        entries = _filed(entries, width, max_bits // 2)
+        # Written, as counting, comparing and dividing the buckets each read the entries.
+        entries = written(_filed(entries, width, max_bits // 2), "filed")
         crowded = written(entries.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), "crowded")
         last = width == 8 or crowded.isEmpty()
         found.append(_compared(entries if last else entries.join(crowded, "key", "left_anti"), max_bits))
