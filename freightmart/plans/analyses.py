@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightmart.operators import analysis, marts
+from freightmart.operators import analysis, history, marts
 from freightmart.plans.star import Warehouse
 from freightmart.tables import Tables
 
@@ -64,3 +64,18 @@ def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.preview_rows(Warehouse.from_folder(spark, folder).stg_lines)
+
+
+def details_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batch's facility, category and handling class with the period each was valid, for reports as of a past date."""
+    return history.details_history(Tables(spark, folder).raw_headers)
+
+
+def peak_in_transit(spark: SparkSession, folder: str) -> DataFrame:
+    """The most batches under way at once per facility and day, for planning vehicles and dock space."""
+    return history.peak_in_transit(Tables(spark, folder).raw_headers)
+
+
+def weight_rule_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Package lines that break the weight limits of their own routing rules."""
+    return history.weight_rule_breaches(Warehouse.from_folder(spark, folder).stg_lines)

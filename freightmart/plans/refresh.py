@@ -67,9 +67,9 @@ class LayerPublisher:
         create_namespace(spark, self.ns["raw"], location)
 
     @classmethod
-    def over_folder(cls, spark: SparkSession, folder: str, location: str) -> "LayerPublisher":
+    def over_folder(cls, spark: SparkSession, folder: str, location: str, namespaces: dict | None = None) -> "LayerPublisher":
         """Over the raw tables that lie in ``folder`` as Parquet."""
-        pub = cls(spark, location)
+        pub = cls(spark, location, namespaces)
         for table, source in [(RAW_HEADER_TABLE, "raw_headers"), (RAW_LINE_TABLE, "raw_lines")]:
             spark.sql(f"DROP TABLE IF EXISTS {pub.raw_table(table)}")
             spark.catalog.createTable(f"{pub.ns['raw']}.{table}", path=f"{folder}/{source}.parquet", source="parquet")
