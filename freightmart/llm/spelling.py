@@ -101,7 +101,8 @@ def neighbours(words: DataFrame) -> DataFrame:
     resized = (F.col("kind") + F.col("near_kind") == LETTER + GAP) & (F.col("kind") != F.col("near_kind"))
     near = words.select(F.col("id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return (
-        pairs.join(other, ["before", "after"]).where((F.col("id") != F.col("near_id")) & (replaced | resized)).select("id", "near_id")
+        # Spark takes the pairs to be as small as the words they come from, and would broadcast all of them.
+        pairs.join(other.hint("merge"), ["before", "after"]).where((F.col("id") != F.col("near_id")) & (replaced | resized)).select("id", "near_id")
         .join(words, "id").join(near, "near_id")
         # Nodes are numbered by hashes of their paths, so the words have the last say.
         .where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n"))

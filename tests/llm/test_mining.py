@@ -88,6 +88,13 @@ def test_spelling_variants(spark):
         assert got[word].root == root
 
 
+def test_spelling_pairs_are_never_broadcast(spark):
+    """There are many pairs a word, however small the table of words is."""
+    words = spark.range(9).selectExpr("id", "concat('letters', id) as word", "id as n")
+    plan = spelling.neighbours(words)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [before" in plan
+
+
 def test_words_are_counted_over_whole_texts(spark):
     docs = table(spark, [None, "", "Straße straße, STRAßE", "Straße-straße9straßen ÉCOLES", "écoles " * 20_000])
     got = {r.word: r.n for r in spelling.word_counts(docs, min_count=2).collect()}
