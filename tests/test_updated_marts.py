@@ -70,6 +70,14 @@ def test_divided_batches_keep_every_pair(spark, monkeypatch, pairs):
     assert {r[0]: r[1] for r in fact.collect()} == {"": 5 * 5 * 7, "A": 1, "B": 1}
 
 
+def test_divided_batches_repeat_few_rows(spark):
+    """Both sides are dealt, so neither is repeated for every part."""
+    sides = [spark.range(n).selectExpr("'' as shipment_batch_ID") for n in (20_000, 80_000)]
+    (header_parts, line_parts), = marts._divided_batches(*sides).values()
+    assert header_parts * line_parts >= 1_000
+    assert 20_000 * line_parts + 80_000 * header_parts < 5_000_000
+
+
 def test_fact_checks_count_rows_without_the_fact(spark, small_dir):
     w = Warehouse.from_folder(spark, small_dir)
     nulls, least = checks.NOT_NULL_CHECKS["fact_shipments"], {c: v for _, c, v in checks.RANGE_CHECKS}
