@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from freightmart.operators import measures
+from freightmart.operators import export, measures
 from freightmart.plans import exports, reports
 from freightmart.session import workspace
 from freightmart.sources.file_tree import read_file_tree
@@ -48,3 +48,16 @@ def test_exported_files_load_elsewhere(spark):
     exports.write_batch_files(t.raw_headers, t.raw_lines, f"{folder}/files")
     texts = {bytes(r.content).decode() for r in read_file_tree(spark, f"{folder}/files").collect()}
     assert texts == {r.document for r in exports.export_batch_documents(spark, folder).where(F.col("shipment_batch_ID") != "").collect()}
+
+
+def test_documents_of_large_batches_are_rendered_in_parts(spark, monkeypatch):
+    """The batch is made up for the test; one line's text ends with a section marker."""
+    monkeypatch.setattr(export, "SECTIONS_PER_PART", 2)
+    day = dt.datetime(2026, 6, 1)
+    headers = spark.createDataFrame([(b, day, None, day, None, "HUB", "BULK", "HEAVY", "", day) for b in ("A", "B")], RAW_HEADER_SCHEMA)
+    lines = spark.createDataFrame([("A", f"c{n}", 1.0, 1, 1, "", "[PACKAGE_TYPE_7]" if n == 4 else "") for n in range(1, 8)], RAW_LINE_SCHEMA)
+    parts = export.document_parts(headers, lines).orderBy("part").collect()
+    assert [p.text.count("package_class=") for p in parts if p.shipment_batch_ID == "A"] == [2, 2 + 2, 1]
+    documents = {r.shipment_batch_ID: r.document for r in export.export_batch_documents(headers, lines).collect()}
+    assert {b: "".join(p.text for p in parts if p.shipment_batch_ID == b) for b in documents} == documents
+    assert documents["B"].count("PACKAGE_TYPE") == 0 and set(documents) == {"A", "B"}
